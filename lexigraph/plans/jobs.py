@@ -354,3 +354,281 @@ def anchor_sense_counts(spark: SparkSession, data_dir: str, cfg: LexConfig = DEF
     """What each anchor text refers to and how often (filter off)."""
     poly = textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False)
     return X.anchor_sense_counts(poly)
+
+
+# --- triples of the lexicons ------------------------------------------------------------------------
+
+def label_entry_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return O.emit_entries(labels_lex_entries(spark, data_dir, cfg, write=False), cfg)
+
+
+def label_sense_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return O.emit_senses(labels_lex_entries(spark, data_dir, cfg, write=False), cfg)
+
+
+def label_graph_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return X.label_lexicon_triples(_labels(spark, data_dir), cfg)
+
+
+def polysemy_frequency_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    poly = textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False)
+    return O.emit_frequencies(poly, cfg)
+
+
+def polysemy_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return O.emit_polysemy(textlinks_polysem(spark, data_dir, cfg, write=False), cfg)
+
+
+def synset_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return O.emit_synsets(textlinks_syn(spark, data_dir, cfg, write=False), cfg)
+
+
+def disambiguation_graph_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    return O.emit_disambiguations(disambig_polysem(spark, data_dir, cfg, write=False), cfg)
+
+
+def disambiguation_triple_sets(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The disambiguation graphs before de-duplication, made sets per page."""
+    raw = O.emit_disambiguations(disambig_polysem(spark, data_dir, cfg, write=False), cfg, dedup=False)
+    return G.dedup_within_group(raw)
+
+
+def sample_polysemy_groups(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                           n: int = 10) -> DataFrame:
+    return G.sample_groups(polysemy_triples(spark, data_dir, cfg), n)
+
+
+def flatten_disambiguation_graphs(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    _, expanded = G.flatten_graphs(disambiguation_graph_triples(spark, data_dir, cfg))
+    return expanded
+
+
+def synset_ntriples_documents(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.documents import ntriples_documents
+    return ntriples_documents(synset_triples(spark, data_dir, cfg))
+
+
+def synset_turtle_documents(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.documents import turtle_documents
+    return turtle_documents(synset_triples(spark, data_dir, cfg), cfg)
+
+
+# --- reports -----------------------------------------------------------------------------------------------
+
+def anchor_commonness(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import anchor_commonness as f
+    return f(anchor_target_counts(spark, data_dir, cfg))
+
+
+def anchor_ambiguity(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import anchor_ambiguity as f
+    return f(anchor_target_counts(spark, data_dir, cfg))
+
+
+def top_senses_per_word(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                        k: int = 3) -> DataFrame:
+    from ..operators.analytics import top_senses
+    return top_senses(anchor_target_counts(spark, data_dir, cfg), k)
+
+
+def resolved_target_totals(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import resolved_target_totals as f
+    return f(textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False))
+
+
+def unreliable_share(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import unreliable_share as f
+    return f(anchor_target_counts(spark, data_dir, cfg))
+
+
+def polysemy_histogram(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import polysemy_histogram as f
+    return f(textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False))
+
+
+def redirect_chains(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import redirect_chains as f
+    return f(R.redirects_of(_redirects(spark, data_dir)))
+
+
+def redirect_closure(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.closure import redirect_closure as f
+    return f(R.redirects_of(_redirects(spark, data_dir)))
+
+
+def synonym_components(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.closure import connected_components
+    syn = textlinks_syn(spark, data_dir, cfg.with_filter(False), write=False)
+    return connected_components(syn.select("word", "target"))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import label_conflicts as f
+    return f(R.labels_of(_labels(spark, data_dir)))
+
+
+def dangling_link_targets(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Link targets and redirect ends without a label."""
+    from ..operators.analytics import dangling
+    rows = _tl(spark, data_dir, cfg).rows
+    links = rows.where(F.col("link").isNotNull()).select(F.lit("link").alias("role"), F.col("link").alias("iri"))
+    edges = R.redirects_of(_redirects(spark, data_dir))
+    cands = links.unionByName(
+        edges.select(F.lit("redirect_source").alias("role"), F.col("source").alias("iri"))
+    ).unionByName(edges.select(F.lit("redirect_target").alias("role"), F.col("target").alias("iri")))
+    return dangling(cands, R.labels_of(_labels(spark, data_dir)))
+
+
+def dump_profile(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    from ..operators.analytics import dump_profile as f
+    return f({n: load_triples(read_dump(spark, data_dir, n), keep=[]) for n in DUMPS})
+
+
+def _sense_table(spark: SparkSession, data_dir: str, cfg: LexConfig) -> DataFrame:
+    cfg = cfg.with_filter(False)
+    lab = labels_lex_entries(spark, data_dir, cfg, write=False).select(
+        F.lit("labels_lex_entries").alias("lexicon"), F.col("headword").alias("word"),
+        F.lit(1).cast("bigint").alias("sense_no"), F.col("resource").alias("target"),
+        F.lit(None).cast("bigint").alias("freq"))
+    red = redirects_syn(spark, data_dir, cfg, write=False).select(
+        F.lit("redirects_syn").alias("lexicon"), F.col("headword").alias("word"),
+        F.lit(1).cast("bigint").alias("sense_no"), "target", F.lit(None).cast("bigint").alias("freq"))
+    dis = disambig_polysem(spark, data_dir, cfg, write=False).select(
+        F.lit("disambig_polysem").alias("lexicon"), F.col("word_headword").alias("word"),
+        F.lit(1).cast("bigint").alias("sense_no"), "target", F.lit(None).cast("bigint").alias("freq"))
+    tables = _tl(spark, data_dir, cfg)
+    poly = X.textlinks_polysemy(None, _redirects(spark, data_dir), cfg, tables)
+    pol = poly.where(F.col("target").isNotNull()).select(
+        F.lit("textlinks_polysem").alias("lexicon"), "word", "sense_no", "target", "freq")
+    syn = X.textlinks_synonyms(None, cfg, tables).select(
+        F.lit("textlinks_syn").alias("lexicon"), "word", F.lit(1).cast("bigint").alias("sense_no"),
+        "target", "freq")
+    return lab.unionByName(red).unionByName(dis).unionByName(pol).unionByName(syn).distinct()
+
+
+def lexicon_senses(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One relational sense table over all lexicons, written as Parquet
+    partitioned by lexicon and returned from the written copy."""
+    path = _out(spark, "lexicon_senses")
+    sinks.write_table(_sense_table(spark, data_dir, cfg), path, partition_by=["lexicon"])
+    return spark.read.parquet(path).select("lexicon", "word", "sense_no", "target", "freq")
+
+
+def lexicon_stats(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Words, senses and synonym edges of every lexicon (filters off)."""
+    cfg = cfg.with_filter(False)
+    zero = F.lit(0).cast("bigint")
+    lab = labels_lex_entries(spark, data_dir, cfg, write=False).agg(
+        F.count_distinct("headword").alias("words"),
+        F.count_distinct("label", "resource").alias("senses")).select(
+        F.lit("labels_lex_entries").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
+    red = redirects_syn(spark, data_dir, cfg, write=False).agg(
+        F.count_distinct("word").alias("words"), F.count(F.lit(1)).alias("senses"),
+        F.coalesce(F.sum(F.size("synonyms")), F.lit(0)).cast("bigint").alias("synonym_edges")).select(
+        F.lit("redirects_syn").alias("lexicon"), "words", "senses", "synonym_edges")
+    dis = disambig_polysem(spark, data_dir, cfg, write=False).agg(
+        F.count_distinct("page_headword").alias("words"), F.count(F.lit(1)).alias("senses")).select(
+        F.lit("disambig_polysem").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
+    tables = _tl(spark, data_dir, cfg)
+    poly = X.textlinks_polysemy(None, _redirects(spark, data_dir), cfg, tables)
+    pol = poly.agg(
+        F.count_distinct("word").alias("words"),
+        F.count_distinct(F.when(F.col("sense_no").isNotNull(), F.col("word")), F.col("sense_no")).alias("senses"),
+    ).select(F.lit("textlinks_polysem").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
+    syn = X.textlinks_synonyms(None, cfg, tables).agg(
+        F.count_distinct("word").alias("words"), F.count(F.lit(1)).alias("senses"),
+        F.coalesce(F.sum(F.size("synonyms")), F.lit(0)).cast("bigint").alias("synonym_edges")).select(
+        F.lit("textlinks_syn").alias("lexicon"), "words", "senses", "synonym_edges")
+    return lab.unionByName(red).unionByName(dis).unionByName(pol).unionByName(syn)
+
+
+def headword_index(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every headword with the resources it can denote, and where that comes from."""
+    lab = labels_lex_entries(spark, data_dir, cfg, write=False).select(
+        "headword", "resource", F.lit("label").alias("source"))
+    red = redirects_syn(spark, data_dir, cfg, write=False).select(
+        "headword", F.col("target").alias("resource"), F.lit("redirect").alias("source"))
+    dis = disambig_polysem(spark, data_dir, cfg, write=False).select(
+        F.col("page_headword").alias("headword"), F.col("target").alias("resource"),
+        F.lit("disambiguation").alias("source"))
+    return lab.unionByName(red).unionByName(dis).distinct()
+
+
+# --- approximate reports ------------------------------------------------------------------------------
+
+def approx_anchor_variety(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct anchor texts per link target, estimated with mergeable HLL
+    sketches (exact list mode for small sets, about 1.6% error above)."""
+    t = _tl(spark, data_dir, cfg)
+    pma = A.pair_mention_anchors(t.rows, t.pairs).where(
+        F.col("link").isNotNull() & F.col("anchor").isNotNull())
+    return pma.groupBy("link").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("anchor", 12)).cast("double").alias("approx_anchors"))
+
+
+def approx_top_anchors(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                       report_share: float = 0.003, max_items: int = 20000) -> DataFrame:
+    """Most used anchor texts in one pass with a bounded frequent-items sketch.
+
+    The sketch tracks ``max_items`` counters, so every estimate is within a small
+    fraction of the mention count N; anchors whose estimate reaches
+    ``report_share * N`` are reported.
+    """
+    pairs = _tl(spark, data_dir, cfg).pairs.where(F.col("anchor").isNotNull())
+    k = int(1 / report_share) + 1
+    top = pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(anchor, {k}, {max_items})").alias("top"),
+    )
+    items = top.select("n", F.explode("top").alias("it")).select(
+        F.col("it.item").alias("anchor"), F.col("it.count").cast("double").alias("approx_freq"), "n")
+    return items.where(F.col("approx_freq") >= F.col("n") * report_share).select("anchor", "approx_freq")
+
+
+def approx_sense_freq_quantiles(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                                probabilities: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Approximate quantiles of sense counts (rank error below 0.01% of M)."""
+    counts = anchor_target_counts(spark, data_dir, cfg).where(F.col("link").isNotNull())
+    qs = F.array(*(F.lit(q) for q in probabilities))
+    vals = counts.agg(F.percentile_approx("freq", qs, 10000).alias("v"))
+    return vals.select(F.posexplode("v").alias("i", "value")).select(
+        F.element_at(qs, F.col("i") + 1).alias("q"), F.col("value").cast("bigint").alias("value"))
+
+
+# --- whole builds ------------------------------------------------------------------------------------
+
+def _dumps(spark: SparkSession, data_dir: str) -> X.Dumps:
+    """The dumps present in a data folder; missing ones are None."""
+    def maybe(name):
+        path = os.path.join(data_dir, f"{name}.parquet")
+        return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None
+    return X.Dumps(labels=maybe("label_dump"), redirects=maybe("redirect_dump"),
+                   disambiguations=maybe("disambig_dump"), textlinks=maybe("textlink_dump"))
+
+
+def all_merged(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build and write every lexicon the dumps allow plus their distinct union;
+    returns the line count of each written output."""
+    from .build import build_all
+    return build_all(spark, _dumps(spark, data_dir), _out(spark, "lexicon"), cfg)
+
+
+def example_report(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sample inputs and Turtle outputs of every lexicon."""
+    from .build import example_report as f
+    return f(_dumps(spark, data_dir), cfg)
+
+
+def resume_lexicon_build(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                         stop_after_buckets: int | None = None) -> DataFrame | None:
+    """The text-link lexicons built in committed steps; calling it again after a
+    stop continues from the last committed step.  The work folder is keyed by
+    the input folder and the filter setting."""
+    import hashlib
+    from .build import resumable_textlinks_build
+    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{cfg}".encode()).hexdigest()[:16]
+    base = _out(spark, f"resume/{key}")
+    return resumable_textlinks_build(
+        spark, _textlinks(spark, data_dir), _redirects(spark, data_dir),
+        os.path.join(base, "work"), os.path.join(base, "out"), cfg,
+        stop_after_buckets=stop_after_buckets)

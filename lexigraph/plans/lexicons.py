@@ -82,14 +82,20 @@ def disambiguation_triples(disambig_dump: DataFrame, label_dump: DataFrame,
 # --- text links --------------------------------------------------------------------------------
 
 def anchor_polysemy(pairs: DataFrame, redirect_edges: DataFrame | None, filter_on: bool) -> DataFrame:
-    """Counted polysemy from mention pairs: numbered senses per anchor text.
+    """Counted polysemy from mention pairs: numbered senses per anchor text."""
+    return polysemy_from_counts(A.count_anchor_targets(pairs), redirect_edges, filter_on)
+
+
+def polysemy_from_counts(counts: DataFrame, redirect_edges: DataFrame | None,
+                         filter_on: bool) -> DataFrame:
+    """Numbered senses from (anchor, link, freq) counts, link NULL for unlinked
+    mentions.
 
     One shuffle on the anchor serves the count totals, the optional filter and
     the numbering (all windows share the anchor partitioning).  Redirects are
     resolved one hop after numbering; an anchor never linked keeps one row with
     NULL sense.
     """
-    counts = A.count_anchor_targets(pairs)
     w = Window.partitionBy("anchor")
     c = counts.withColumn("__n", F.count("link").over(w)).withColumn(
         "__total", F.sum(F.when(F.col("link").isNotNull(), F.col("freq"))).over(w)
@@ -116,9 +122,12 @@ def anchor_polysemy(pairs: DataFrame, redirect_edges: DataFrame | None, filter_o
 def anchor_synonyms(rows: DataFrame, pairs: DataFrame, filter_on: bool) -> DataFrame:
     """Counted synonym sets from mentions: per link target, its anchor texts with
     use counts (every anchor statement of a linked mention counts)."""
-    counts = A.count_target_anchors(rows, pairs).select(
-        F.col("link").alias("target"), F.col("anchor").alias("word"), "freq"
-    )
+    return synonyms_from_counts(A.count_target_anchors(rows, pairs), filter_on)
+
+
+def synonyms_from_counts(counts: DataFrame, filter_on: bool) -> DataFrame:
+    """Synonym sets from (link, anchor, freq) counts, optionally filtered per target."""
+    counts = counts.select(F.col("link").alias("target"), F.col("anchor").alias("word"), "freq")
     if filter_on:
         w = Window.partitionBy("target")
         counts = (
