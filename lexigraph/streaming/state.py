@@ -1,0 +1,83 @@
+"""Per-mention state transitions of the streaming text-link jobs.
+
+These functions run inside Python workers.  The module is registered to be
+pickled by value, so executors need not have the package installed.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+PAIR_DELTA_SCHEMA = "anchor string, link string, delta long"
+PAIR_STATE_SCHEMA = "anchor string, link string"
+USE_DELTA_SCHEMA = "link string, anchor string, delta long"
+USE_STATE_SCHEMA = "link string, anchors string"
+
+
+def _min(values) -> str | None:
+    vals = [v for v in values if v is not None and not (isinstance(v, float) and pd.isna(v))]
+    return min(vals) if vals else None
+
+
+def _smaller(a: str | None, b: str | None) -> str | None:
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return min(a, b)
+
+
+def pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed changes of one mention's (anchor, link) pairing in this batch."""
+    anchors, links = [], []
+    for pdf in batches:
+        anchors.extend(pdf["anchor"].tolist())
+        links.extend(pdf["link"].tolist())
+    old_a, old_l = state.get if state.exists else (None, None)
+    new_a, new_l = _smaller(old_a, _min(anchors)), _smaller(old_l, _min(links))
+    rows = []
+    if not state.exists or (old_a, old_l) != (new_a, new_l):
+        if state.exists and old_a is not None:
+            rows.append((old_a, old_l, -1))
+        if new_a is not None:
+            rows.append((new_a, new_l, 1))
+    state.update((new_a, new_l))
+    yield pd.DataFrame(rows, columns=["anchor", "link", "delta"])
+
+
+def use_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed changes of (link, anchor) use counts of one mention in this batch:
+    new anchor statements add under the current link; a smaller link moves all
+    of the mention's anchors to it."""
+    new_anchors: Counter = Counter()
+    links = []
+    for pdf in batches:
+        new_anchors.update(a for a in pdf["anchor"].tolist() if a is not None)
+        links.extend(pdf["link"].tolist())
+    if state.exists:
+        old_l, old_json = state.get
+        old = Counter(json.loads(old_json))
+    else:
+        old_l, old = None, Counter()
+    new_l = _smaller(old_l, _min(links))
+    rows = []
+    if new_l == old_l:
+        if new_l is not None:
+            rows.extend((new_l, a, c) for a, c in new_anchors.items())
+    else:
+        if old_l is not None:
+            rows.extend((old_l, a, -c) for a, c in old.items())
+        rows.extend((new_l, a, c) for a, c in (old + new_anchors).items())
+    state.update((new_l, json.dumps(dict(old + new_anchors))))
+    yield pd.DataFrame(rows, columns=["link", "anchor", "delta"])
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
