@@ -94,7 +94,7 @@ def frequency_block(sense: Column, node: Column, freq: Column, cfg: LexConfig) -
     Every triple is dropped when freq is NULL."""
     b = F.when(freq.isNotNull(), node)
     return [
-        iri(sense, V.FREQUENCY, b),
+        triple(sense, V.FREQUENCY, b, "bnode"),
         triple(b, V.RDF_TYPE, F.when(freq.isNotNull(), F.lit(V.CORPUS_FREQUENCY)), "iri"),
         triple(b, V.CORPUS_PROP, F.when(freq.isNotNull(), F.lit(cfg.corpus)), "iri"),
         triple(b, V.RDF_VALUE, freq.cast("string"), "literal", None, V.XSD_INT),

@@ -84,7 +84,7 @@ def ingest_dumps(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CO
     sinks.write_table(good, _out(spark, "ingest/triples"), partition_by=["dump"])
     bad = work.where(~F.col("valid")).select("dump", *keep, "reason")
     sinks.write_table(bad, _out(spark, "ingest/quarantine"))
-    stmt = F.when(F.col("valid"), F.concat_ws("\u0000", *(F.coalesce(F.col(c), F.lit("\u0001")) for c in G.TRIPLE)))
+    stmt = F.when(F.col("valid"), F.struct(*G.TRIPLE))
     return work.groupBy("dump", "src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("valid"), 1)).alias("statements"),
