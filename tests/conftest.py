@@ -1,16 +1,17 @@
-"""Shared fixtures: one local Spark session and the sample data folders."""
+"""Shared fixtures: one local Spark session and the sample data folders.
+
+The folder holding ``sf0.001``, ``sf0.01`` and ``odd`` comes from the
+``TEST_DATA_DIR`` environment variable.
+"""
 
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from lexigraph.session import local_session  # noqa: E402
+from lexigraph.session import local_session
 
 
 def data_root() -> str:
