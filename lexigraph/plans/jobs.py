@@ -21,7 +21,7 @@ from ..operators import graph as G
 from ..operators import lines as L
 from ..operators import ontolex as O
 from ..operators import relations as R
-from ..session import output_root
+from ..session import output_root, scratch_path
 from ..sources import sinks
 from ..sources.triples import classify_lines, load_triples, quarantine
 from . import lexicons as X
@@ -51,9 +51,16 @@ def _textlinks(spark, d):
 
 
 def _out(spark: SparkSession, name: str) -> str:
+    """Path of a named job output; a later run replaces it."""
     return os.path.join(output_root(spark), name)
 
 
+def _table(spark: SparkSession, name: str) -> str:
+    """A fresh folder on the shared file system for one run's copy of a table,
+    so DataFrames returned by earlier runs stay readable."""
+    return scratch_path(spark, name.strip("_"))
+
+
 # --- loading and raw lines -----------------------------------------------------------------
 
 def load_label_triples(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -79,7 +86,7 @@ def ingest_dumps(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CO
     for n in DUMPS:
         c = classify_lines(read_dump(spark, data_dir, n), keep=keep).withColumn("dump", F.lit(n))
         classified = c if classified is None else classified.unionByName(c)
-    work = sinks.materialize(classified, _out(spark, "ingest/_classified"))
+    work = sinks.materialize(classified, _table(spark, "ingest-classified"))
     good = work.where(F.col("valid")).select("dump", "line_id", *G.TRIPLE)
     sinks.write_table(good, _out(spark, "ingest/triples"), partition_by=["dump"])
     bad = work.where(~F.col("valid")).select("dump", *keep, "reason")
@@ -282,7 +289,7 @@ def labels_lex_entries(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFA
     """Lexicon from labels: one word with one sense (and optional topic) per label."""
     lex = X.label_lexicon(_labels(spark, data_dir), keep_line_id=True)
     if write:
-        lex = sinks.materialize(lex, _out(spark, "tables/labels_lex_entries"))
+        lex = sinks.materialize(lex, _table(spark, "labels_lex_entries"))
         _write_rdf(spark, O.emit_label_graphs(lex, cfg), "labels_lex_entries")
     return lex.select("resource", "label", "headword", "qualifier")
 
@@ -292,7 +299,7 @@ def redirects_syn(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_C
     """Synonym sets from redirects."""
     syn = X.redirect_synonyms(_redirects(spark, data_dir), _labels(spark, data_dir))
     if write:
-        syn = sinks.materialize(syn, _out(spark, "tables/redirects_syn"))
+        syn = sinks.materialize(syn, _table(spark, "redirects_syn"))
         _write_rdf(spark, O.emit_redirect_synsets(syn, cfg), "redirects_syn")
     return syn
 
@@ -302,7 +309,7 @@ def disambig_polysem(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAUL
     """Polysemy from disambiguation pages."""
     rows = X.disambiguation_polysemy(_disambig(spark, data_dir), _labels(spark, data_dir), cfg)
     if write:
-        rows = sinks.materialize(rows, _out(spark, "tables/disambig_polysem"))
+        rows = sinks.materialize(rows, _table(spark, "disambig_polysem"))
         _write_rdf(spark, O.emit_disambiguations(rows, cfg), "disambig_polysem")
     return rows
 
@@ -312,7 +319,7 @@ def textlinks_polysem(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAU
     """Counted polysemy from link anchors, redirects resolved one hop."""
     rows = X.textlinks_polysemy(_textlinks(spark, data_dir), _redirects(spark, data_dir), cfg)
     if write:
-        rows = sinks.materialize(rows, _out(spark, "tables/textlinks_polysem"))
+        rows = sinks.materialize(rows, _table(spark, "textlinks_polysem"))
         _write_rdf(spark, O.emit_polysemy(rows, cfg), "textlinks_polysem")
     return rows
 
@@ -322,7 +329,7 @@ def textlinks_syn(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_C
     """Counted synonyms from link anchors."""
     rows = X.textlinks_synonyms(_textlinks(spark, data_dir), cfg)
     if write:
-        rows = sinks.materialize(rows, _out(spark, "tables/textlinks_syn"))
+        rows = sinks.materialize(rows, _table(spark, "textlinks_syn"))
         _write_rdf(spark, O.emit_synsets(rows, cfg), "textlinks_syn")
     return rows
 
@@ -336,13 +343,13 @@ def textlinks_lexicon(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAU
     """
     tables = _tl(spark, data_dir, cfg)
     if write:
-        rows = sinks.materialize(tables.rows, _out(spark, "tables/_mention_rows"))
+        rows = sinks.materialize(tables.rows, _table(spark, "_mention_rows"))
         tables = X.TextlinkTables(rows=rows, pairs=A.pair_mentions(rows))
         tables = X.TextlinkTables(
-            rows=rows, pairs=sinks.materialize(tables.pairs, _out(spark, "tables/_mention_pairs")))
+            rows=rows, pairs=sinks.materialize(tables.pairs, _table(spark, "_mention_pairs")))
     both = X.textlinks_both(_textlinks(spark, data_dir), _redirects(spark, data_dir), cfg, tables)
     if write:
-        both = sinks.materialize(both, _out(spark, "tables/textlinks_lexicon"))
+        both = sinks.materialize(both, _table(spark, "textlinks_lexicon"))
         poly = both.where(F.col("output") == "polysem").select(*X.POLYSEM_COLUMNS)
         _write_rdf(spark, O.emit_polysemy(poly, cfg), "textlinks_polysem")
         syn = X.textlinks_synonyms(None, cfg, tables)
