@@ -23,6 +23,7 @@ from ..operators import ontolex as O
 from ..operators import relations as R
 from ..session import output_root, scratch_path
 from ..sources import sinks
+from ..sources.lines import spread
 from ..sources.triples import classify_lines, load_triples, quarantine
 from . import lexicons as X
 
@@ -30,8 +31,9 @@ DUMPS = ("label_dump", "redirect_dump", "disambig_dump", "textlink_dump")
 
 
 def read_dump(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw dump table of a data folder."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """One raw dump table of a data folder, spread over every core when the
+    scan alone would leave cores idle."""
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
 def _labels(spark, d):

@@ -148,7 +148,13 @@ class TextlinkTables:
 
 
 def textlink_tables(textlink_dump: DataFrame, cfg: LexConfig) -> TextlinkTables:
-    rows = A.mention_rows(textlink_dump, cfg)
+    """Mention rows hash-partitioned by mention, and their pairing.
+
+    The pairing aggregate and the anchor join both need the rows partitioned by
+    mention; with one explicit exchange Spark reuses it for both, so the dump is
+    parsed and shuffled once however many tables are derived from it.
+    """
+    rows = A.mention_rows(textlink_dump, cfg).repartition("mention")
     return TextlinkTables(rows=rows, pairs=A.pair_mentions(rows))
 
 

@@ -24,3 +24,17 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return files.select(rel.alias("src_file"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
         .select("src_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a small line table over every core before the CPU-heavy parse.
+
+    A dump stored as a few large row groups is scanned by a few tasks only.  When
+    the scan yields fewer partitions than the session's default parallelism, the
+    lines are dealt round-robin onto that many partitions; a large dump is
+    already split by the scan and passes unchanged, so no big input is shuffled.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)

@@ -64,9 +64,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
         F.when(valid, lang).alias("o_lang"),
         F.when(valid, datatype).alias("o_datatype"),
     ]
+    # The parsed terms leave through a one-row generator.  Filters on its output
+    # (validity here, predicates in callers) cannot be pushed below a generator,
+    # so the optimizer does not copy the parse into every filter: each line is
+    # parsed exactly once.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(
+        F.col("__trimmed").alias("trimmed"), valid.alias("valid"), *terms))))
     if with_validity:
-        return df.select(*keep, F.col("__trimmed").alias("trimmed"), valid.alias("valid"), *terms)
-    return df.where(valid).select(*keep, *terms)
+        return parsed
+    return parsed.where(F.col("valid")).select(*keep, *TRIPLE_COLUMNS)
 
 
 def load_triples(dump: DataFrame, keep: list[str] | None = None) -> DataFrame:

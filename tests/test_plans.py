@@ -39,7 +39,14 @@ def test_lexicon_plans_stay_in_the_jvm(spark, sf0001, name):
 def test_loader_reads_only_line_columns(spark, sf0001):
     plan = _plan(J.load_label_triples(spark, sf0001))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
-    assert "Exchange" not in plan
+    # A small sample is dealt round-robin over the cores; nothing is shuffled by key.
+    assert "hashpartitioning" not in plan
+    assert plan.count("Exchange") == plan.count("RoundRobinPartitioning") <= 1
+
+
+def test_loader_parses_each_line_once(spark, sf0001):
+    plan = J.load_label_triples(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
 
 
 def test_prefilter_is_pushed_into_the_scan(spark, sf0001):
