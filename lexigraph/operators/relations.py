@@ -142,33 +142,56 @@ def group_redirects(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 # --- synonym sets --------------------------------------------------------------------
 
-def with_synonyms(members: DataFrame, group: str = "target", word: str = "word") -> DataFrame:
+def with_synonyms(members: DataFrame, group: str = "target", word: str = "word",
+                  max_group: int = 2000) -> DataFrame:
     """Add ``synonyms``: the other words of the row's group, distinct and sorted.
 
-    The group's word set is built once per group by a window over the group's
-    partition; the output is inherently quadratic in the group size.
+    The output is inherently quadratic in the group size.  Groups of at most
+    ``max_group`` rows gather their word set with a window over the group's
+    partition (one shuffle).  Larger groups would put all of their quadratic
+    output into one task, so their (word, synonym) pairs come from the salted
+    self-join of :func:`synonym_pairs` and are gathered per (group, word), which
+    spreads them over many tasks.
     """
+    sized = _sized(members, group)
     w = Window.partitionBy(group)
-    words = F.array_sort(F.collect_set(word).over(w))
-    return members.withColumn("synonyms", F.array_remove(words, F.col(word)))
+    small = sized.where(F.col("__size") <= max_group).withColumn(
+        "synonyms", F.array_remove(F.array_sort(F.collect_set(word).over(w)), F.col(word)))
+    large = sized.where(F.col("__size") > max_group)
+    lists = _salted_pairs(large, group, word, max_group).groupBy(group, word).agg(
+        F.array_sort(F.collect_list("synonym")).alias("synonyms"))
+    large = large.join(lists, [group, word], "left").withColumn(
+        "synonyms", F.coalesce(F.col("synonyms"), F.array().cast("array<string>")))
+    cols = [*members.columns, "synonyms"]
+    return small.select(*cols).unionByName(large.select(*cols))
 
 
-def synonym_pairs(members: DataFrame, group: str = "target", word: str = "word",
-                  max_group: int = 2000) -> DataFrame:
-    """Every ordered pair (word, synonym) of different words sharing a group.
+def _sized(members: DataFrame, group: str) -> DataFrame:
+    return members.withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(group)))
 
-    A self-join on the group key.  Groups larger than ``max_group`` words are
+
+def _salted_pairs(sized: DataFrame, group: str, word: str, max_group: int) -> DataFrame:
+    """(group, word, synonym) pairs of different words of a group, from rows that
+    carry their group's ``__size``.  A group of more than ``max_group`` rows is
     split: the left side is salted into ``ceil(size / max_group)`` buckets and the
     right side replicated once per bucket, so no task builds more than about
-    ``max_group * size`` pairs of one hot group.
-    """
-    m = members.select(group, word).distinct()
-    sized = m.withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(group)))
+    ``max_group * size`` pairs of one group."""
+    m = sized.select(group, word, "__size").distinct()
     buckets = F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(max_group))).cast("int")
-    left = sized.withColumn("__salt", F.pmod(F.xxhash64(word), buckets).cast("int"))
+    left = m.withColumn("__salt", F.pmod(F.xxhash64(word), buckets).cast("int"))
     right = (
-        sized.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+        m.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
         .select(group, F.col(word).alias("synonym"), "__salt")
     )
     pairs = left.select(group, word, "__salt").join(right, [group, "__salt"])
     return pairs.where(F.col(word) != F.col("synonym")).select(group, word, "synonym")
+
+
+def synonym_pairs(members: DataFrame, group: str = "target", word: str = "word",
+                  max_group: int = 2000) -> DataFrame:
+    """Every ordered pair (word, synonym) of different words sharing a group.
+
+    A self-join on the group key, salted for groups of more than ``max_group``
+    words (see :func:`_salted_pairs`).
+    """
+    return _salted_pairs(_sized(members.select(group, word).distinct(), group), group, word, max_group)
