@@ -23,37 +23,49 @@ LEXICONS = ("labels_lex_entries", "redirects_syn", "textlinks_polysem", "textlin
             "disambig_polysem")
 
 
-def lexicon_triples(dumps: X.Dumps, cfg: LexConfig) -> dict[str, DataFrame]:
+def lexicon_triples(dumps: X.Dumps, cfg: LexConfig, work_dir: str | None = None) -> dict[str, DataFrame]:
     """Triples of every lexicon the given dumps allow, by output name.
 
     Labels alone give the label lexicon; redirects or disambiguations need the
     labels too; text links need the redirects (without them nothing is built
-    from text links and a warning is logged).
+    from text links and a warning is logged).  With ``work_dir`` (a folder on
+    shared storage) the parsed labels and the mention tables are written there
+    once and every lexicon reads them, instead of each parsing the dumps again.
     """
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return sinks.materialize(df, os.path.join(work_dir, name)) if work_dir else df
+
     out: dict[str, DataFrame] = {}
     if dumps.labels is not None:
-        out["labels_lex_entries"] = X.label_lexicon_triples(dumps.labels, cfg)
+        labels = keep(R.labels_of(dumps.labels), "labels")
+        out["labels_lex_entries"] = X.label_lexicon_triples(None, cfg, labels=labels)
         if dumps.redirects is not None:
-            out["redirects_syn"] = X.redirect_synonym_triples(dumps.redirects, dumps.labels, cfg)
+            out["redirects_syn"] = X.redirect_synonym_triples(dumps.redirects, None, cfg, labels=labels)
         if dumps.disambiguations is not None:
-            out["disambig_polysem"] = X.disambiguation_triples(dumps.disambiguations, dumps.labels, cfg)
+            out["disambig_polysem"] = X.disambiguation_triples(
+                dumps.disambiguations, None, cfg, labels=labels)
     if dumps.textlinks is not None:
         if dumps.redirects is None:
             log.warning("text links given without redirects: no text-link lexicon is built")
         else:
             t = X.textlink_tables(dumps.textlinks, cfg)
+            if work_dir:
+                rows = keep(t.rows, "mention_rows")
+                t = X.TextlinkTables(rows=rows, pairs=keep(A.pair_mentions(rows), "mention_pairs"))
             out["textlinks_polysem"] = O.emit_polysemy(
                 X.textlinks_polysemy(None, dumps.redirects, cfg, t), cfg)
             out["textlinks_syn"] = O.emit_synsets(X.textlinks_synonyms(None, cfg, t), cfg)
     return out
 
 
-def build_all(spark: SparkSession, dumps: X.Dumps, out_dir: str, cfg: LexConfig) -> DataFrame:
+def build_all(spark: SparkSession, dumps: X.Dumps, out_dir: str, cfg: LexConfig,
+              work_dir: str | None = None) -> DataFrame:
     """Write each lexicon as ``<out_dir>/<name>.nt`` and, when there are at least
     two, their distinct union as ``all_merged.nt``.  Returns (lexicon, lines)
-    counts per written output, merged output included."""
+    counts per written output, merged output included.  ``work_dir`` holds the
+    shared parsed tables (see :func:`lexicon_triples`)."""
     written = []
-    for name, triples in lexicon_triples(dumps, cfg).items():
+    for name, triples in lexicon_triples(dumps, cfg, work_dir).items():
         path = os.path.join(out_dir, f"{name}.nt")
         sinks.write_lines(G.export_lines(triples), path)
         written.append((name, path))

@@ -619,7 +619,8 @@ def all_merged(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONF
     """Build and write every lexicon the dumps allow plus their distinct union;
     returns the line count of each written output."""
     from .build import build_all
-    return build_all(spark, _dumps(spark, data_dir), _out(spark, "lexicon"), cfg)
+    return build_all(spark, _dumps(spark, data_dir), _out(spark, "lexicon"), cfg,
+                     work_dir=_table(spark, "all-merged"))
 
 
 def example_report(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:

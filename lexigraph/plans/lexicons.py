@@ -33,9 +33,11 @@ class Dumps:
 
 # --- labels ------------------------------------------------------------------------------
 
-def label_lexicon(label_dump: DataFrame, keep_line_id: bool = False) -> DataFrame:
-    """One row per label statement: resource, label, headword, qualifier."""
-    labels = R.labels_of(label_dump)
+def label_lexicon(label_dump: DataFrame | None, keep_line_id: bool = False,
+                  labels: DataFrame | None = None) -> DataFrame:
+    """One row per label statement: resource, label, headword, qualifier.
+    ``labels`` (line_id, resource, label), when given, replaces parsing the dump."""
+    labels = labels if labels is not None else R.labels_of(label_dump)
     cols = (["line_id"] if keep_line_id else []) + [
         "resource", "label", headword("label").alias("headword"),
         qualifier("label").alias("qualifier"),
@@ -43,40 +45,43 @@ def label_lexicon(label_dump: DataFrame, keep_line_id: bool = False) -> DataFram
     return labels.select(*cols)
 
 
-def label_lexicon_triples(label_dump: DataFrame, cfg: LexConfig) -> DataFrame:
+def label_lexicon_triples(label_dump: DataFrame | None, cfg: LexConfig,
+                          labels: DataFrame | None = None) -> DataFrame:
     """Label lexicon graphs, one group per label line."""
-    return O.emit_label_graphs(label_lexicon(label_dump, keep_line_id=True), cfg)
+    return O.emit_label_graphs(label_lexicon(label_dump, keep_line_id=True, labels=labels), cfg)
 
 
 # --- redirects --------------------------------------------------------------------------
 
-def redirect_synonyms(redirect_dump: DataFrame, label_dump: DataFrame) -> DataFrame:
+def redirect_synonyms(redirect_dump: DataFrame, label_dump: DataFrame | None,
+                      labels: DataFrame | None = None) -> DataFrame:
     """(target, word, headword, qualifier, synonyms): synonym sets of redirect
     targets, made of their labelled aliases and their own smallest label."""
-    words = R.redirect_words(R.redirects_of(redirect_dump), R.labels_of(label_dump))
+    labels = labels if labels is not None else R.labels_of(label_dump)
+    words = R.redirect_words(R.redirects_of(redirect_dump), labels)
     return R.with_synonyms(words).select(
         "target", "word", headword("word").alias("headword"),
         qualifier("word").alias("qualifier"), "synonyms",
     )
 
 
-def redirect_synonym_triples(redirect_dump: DataFrame, label_dump: DataFrame,
-                             cfg: LexConfig) -> DataFrame:
-    return O.emit_redirect_synsets(redirect_synonyms(redirect_dump, label_dump), cfg)
+def redirect_synonym_triples(redirect_dump: DataFrame, label_dump: DataFrame | None,
+                             cfg: LexConfig, labels: DataFrame | None = None) -> DataFrame:
+    return O.emit_redirect_synsets(redirect_synonyms(redirect_dump, label_dump, labels), cfg)
 
 
 # --- disambiguations -------------------------------------------------------------------------
 
-def disambiguation_polysemy(disambig_dump: DataFrame, label_dump: DataFrame,
-                            cfg: LexConfig) -> DataFrame:
+def disambiguation_polysemy(disambig_dump: DataFrame, label_dump: DataFrame | None,
+                            cfg: LexConfig, labels: DataFrame | None = None) -> DataFrame:
     """(page, page_headword, target, word, word_headword, qualifier)."""
     edges = R.disambiguation_edges(disambig_dump, cfg)
-    return R.disambig_senses(edges, R.labels_of(label_dump))
+    return R.disambig_senses(edges, labels if labels is not None else R.labels_of(label_dump))
 
 
-def disambiguation_triples(disambig_dump: DataFrame, label_dump: DataFrame,
-                           cfg: LexConfig) -> DataFrame:
-    return O.emit_disambiguations(disambiguation_polysemy(disambig_dump, label_dump, cfg), cfg)
+def disambiguation_triples(disambig_dump: DataFrame, label_dump: DataFrame | None,
+                           cfg: LexConfig, labels: DataFrame | None = None) -> DataFrame:
+    return O.emit_disambiguations(disambiguation_polysemy(disambig_dump, label_dump, cfg, labels), cfg)
 
 
 # --- text links --------------------------------------------------------------------------------

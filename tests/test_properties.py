@@ -74,3 +74,18 @@ def test_quarantine_and_kept_lines_cover_every_row(spark, sf0001):
         kept = load_triples(d).select("line_id")
         bad = q.where(F.col("dump") == name).select("line_id")
         assert kept.unionByName(bad).distinct().count() == d.count() == kept.count() + bad.count()
+
+
+def test_whole_build_writes_each_lexicon_and_their_distinct_union(spark, sf0001, tmp_path):
+    from lexigraph.plans import build
+    dumps = X.Dumps(**{k: J.read_dump(spark, sf0001, n) for k, n in (
+        ("labels", "label_dump"), ("redirects", "redirect_dump"),
+        ("disambiguations", "disambig_dump"), ("textlinks", "textlink_dump"))})
+    got = {r["lexicon"]: r["lines"] for r in build.build_all(
+        spark, dumps, str(tmp_path / "out"), DEFAULT_CONFIG, work_dir=str(tmp_path / "work")).collect()}
+    alone = {n: G.export_lines(t) for n, t in build.lexicon_triples(dumps, DEFAULT_CONFIG).items()}
+    assert {n: got[n] for n in alone} == {n: df.count() for n, df in alone.items()}
+    union = None
+    for df in alone.values():
+        union = df if union is None else union.unionByName(df)
+    assert got["all_merged"] == union.distinct().count()
