@@ -120,9 +120,8 @@ def redirect_words(edges: DataFrame, labels: DataFrame) -> DataFrame:
     src = join_redirect_source_labels(edges, labels).select("target", F.col("source_label").alias("word"))
     tl = smallest_labels(labels).select(F.col("resource").alias("target"), F.col("label").alias("target_label"))
     with_target = src.join(tl, "target")
-    words = with_target.select("target", "word").unionByName(
-        with_target.select("target", F.col("target_label").alias("word"))
-    )
+    # Both words of a row leave one projection, so the joins run once.
+    words = with_target.select("target", F.explode(F.array("word", "target_label")).alias("word"))
     return words.distinct()
 
 
