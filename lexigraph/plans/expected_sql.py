@@ -200,3 +200,112 @@ SELECT anchor, count(*)::BIGINT AS senses_before,
 FROM (SELECT anchor, link, freq, sum(freq) OVER w AS total, count(*) OVER w AS n
       FROM {_COUNTS} WHERE link IS NOT NULL WINDOW w AS (PARTITION BY anchor))
 GROUP BY anchor"""
+
+
+def _jtrim(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _head(x: str) -> str:
+    return _jtrim(f"regexp_replace({x}, '\\((.+?)\\)', '', 'g')")
+
+
+def _qual(x: str) -> str:
+    return f"nullif(regexp_extract({x}, '\\((.+?)\\)', 1), '')"
+
+
+def _iri_label(x: str) -> str:
+    seg = f"regexp_extract(regexp_extract({x}, '[^/]*$'), '^[^?#]*')"
+    return (f"replace(coalesce(try(url_decode(replace({seg}, '+', '%20'))), {seg}), '_', ' ')")
+
+
+LABEL_LEXICON_SQL = f"""
+SELECT resource, label, {_head('label')} AS headword, {_qual('label')} AS qualifier FROM {_LABELS}"""
+
+HEADWORDS_SQL = f"SELECT DISTINCT label, {_head('label')} AS headword FROM {_LABELS}"
+
+QUALIFIERS_SQL = f"SELECT DISTINCT label, {_qual('label')} AS qualifier FROM {_LABELS}"
+
+_REDIRECT_WORDS = f"""(
+  SELECT DISTINCT target, word FROM (
+    SELECT r.target, l.label AS word
+    FROM {_REDIRECTS} r JOIN {_LABELS} l ON r.source = l.resource
+    WHERE r.target IN (SELECT resource FROM {_LABELS})
+    UNION ALL
+    SELECT t.resource, min(t.label)
+    FROM {_LABELS} t
+    WHERE t.resource IN (SELECT r.target FROM {_REDIRECTS} r JOIN {_LABELS} l ON r.source = l.resource)
+    GROUP BY t.resource))"""
+
+
+def _with_synonyms(table: str) -> str:
+    """Rows of ``table`` (target, word, ...) with the other words of the target, sorted."""
+    return f"""(
+  SELECT m.*, coalesce(s.synonyms, []::VARCHAR[]) AS synonyms
+  FROM {table} m LEFT JOIN (
+    SELECT a.target, a.word, list_sort(list(DISTINCT b.word)) AS synonyms
+    FROM {table} a JOIN {table} b ON a.target = b.target AND a.word <> b.word
+    GROUP BY a.target, a.word) s ON m.target = s.target AND m.word = s.word)"""
+
+
+REDIRECT_SYNONYMS_SQL = f"""
+SELECT target, word, {_head('word')} AS headword, {_qual('word')} AS qualifier, synonyms
+FROM {_with_synonyms(_REDIRECT_WORDS)}"""
+
+GROUP_REDIRECTS_SQL = f"""
+SELECT target, min(target_label) AS target_label,
+       len(list_distinct(list(source_label) || [min(target_label)]))::BIGINT AS n,
+       list_sort(list_distinct(list(source_label) || [min(target_label)])) AS words
+FROM ({REDIRECT_BOTH_LABELS_SQL}) GROUP BY target"""
+
+_SYN_COUNTS = f"(SELECT link AS target, anchor AS word, freq FROM ({TARGET_ANCHOR_COUNTS_SQL}))"
+
+TEXTLINK_SYNONYMS_SQL = f"SELECT target, word, freq, synonyms FROM {_with_synonyms(_SYN_COUNTS)}"
+
+SYNONYM_PAIRS_SQL = f"""
+SELECT a.target, a.word, b.word AS synonym
+FROM {_SYN_COUNTS} a JOIN {_SYN_COUNTS} b ON a.target = b.target AND a.word <> b.word"""
+
+DISAMBIG_POLYSEMY_SQL = f"""
+SELECT page, page_headword, target, word, {_head('word')} AS word_headword, {_qual('word')} AS qualifier
+FROM (
+  SELECT DISTINCT d.page, p.page_headword, d.target, coalesce(l.label, {_iri_label('d.target')}) AS word
+  FROM {_DISAMBIG} d
+  JOIN (SELECT resource, {_head('min(label)')} AS page_headword FROM {_LABELS} GROUP BY resource) p
+    ON d.page = p.resource
+  LEFT JOIN {_LABELS} l ON d.target = l.resource)"""
+
+CANDIDATE_LABELS_SQL = f"""
+SELECT DISTINCT t.target, coalesce(l.label, {_iri_label('t.target')}) AS label, l.label IS NULL AS from_iri
+FROM (SELECT DISTINCT target FROM {_DISAMBIG}) t LEFT JOIN {_LABELS} l ON t.target = l.resource"""
+
+ANCHOR_COMMONNESS_SQL = f"""
+SELECT anchor, link, freq, sum(freq) OVER (PARTITION BY anchor)::BIGINT AS total,
+       freq / sum(freq) OVER (PARTITION BY anchor) AS commonness
+FROM {_COUNTS} WHERE link IS NOT NULL"""
+
+ANCHOR_AMBIGUITY_SQL = f"""
+SELECT anchor, count(*)::BIGINT AS n_targets, sum(freq)::BIGINT AS total,
+       -sum((freq / total) * ln(freq / total)) AS entropy,
+       arg_min(link, (-freq, link)) AS top_link, max(freq) / max(total) AS top_share
+FROM (SELECT *, sum(freq) OVER (PARTITION BY anchor) AS total FROM {_COUNTS} WHERE link IS NOT NULL)
+GROUP BY anchor"""
+
+RESOLVED_TARGET_TOTALS_SQL = f"""
+SELECT word, target, count(*)::BIGINT AS n_senses, sum(freq)::BIGINT AS freq,
+       list_sort(list_distinct(list(raw_target))) AS raw_targets
+FROM (SELECT DISTINCT word, target, sense_no, raw_target, freq
+      FROM ({TEXTLINK_POLYSEMY_SQL}) WHERE target IS NOT NULL)
+GROUP BY word, target"""
+
+POLYSEMY_HISTOGRAM_SQL = f"""
+SELECT k, count(*)::BIGINT AS words FROM (
+  SELECT word, count(DISTINCT sense_no)::BIGINT AS k FROM ({TEXTLINK_POLYSEMY_SQL}) GROUP BY word)
+GROUP BY k"""
+
+HEADWORD_INDEX_SQL = f"""
+SELECT DISTINCT {_head('label')} AS headword, resource, 'label' AS source FROM {_LABELS}
+UNION
+SELECT {_head('word')}, target, 'redirect' FROM {_REDIRECT_WORDS}
+UNION
+SELECT page_headword, target, 'disambiguation' FROM ({DISAMBIG_POLYSEMY_SQL})"""

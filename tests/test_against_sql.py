@@ -35,6 +35,20 @@ CASES = {
     "label_conflicts": (J.label_conflicts, S.LABEL_CONFLICTS_SQL),
     "top_senses_per_word": (J.top_senses_per_word, S.TOP_SENSES_SQL),
     "unreliable_share": (J.unreliable_share, S.UNRELIABLE_SHARE_SQL),
+    "labels_lex_entries": (J.labels_lex_entries, S.LABEL_LEXICON_SQL),
+    "normalize_headwords": (J.label_headwords, S.HEADWORDS_SQL),
+    "extract_qualifiers": (J.label_qualifiers, S.QUALIFIERS_SQL),
+    "redirects_syn": (J.redirects_syn, S.REDIRECT_SYNONYMS_SQL),
+    "group_redirects": (J.redirect_groups, S.GROUP_REDIRECTS_SQL),
+    "textlinks_syn": (J.textlinks_syn, S.TEXTLINK_SYNONYMS_SQL),
+    "synonym_pairs": (J.anchor_synonym_pairs, S.SYNONYM_PAIRS_SQL),
+    "disambig_polysem": (J.disambig_polysem, S.DISAMBIG_POLYSEMY_SQL),
+    "backfill_labels": (J.candidate_labels, S.CANDIDATE_LABELS_SQL),
+    "anchor_commonness": (J.anchor_commonness, S.ANCHOR_COMMONNESS_SQL),
+    "anchor_ambiguity": (J.anchor_ambiguity, S.ANCHOR_AMBIGUITY_SQL),
+    "resolved_target_totals": (J.resolved_target_totals, S.RESOLVED_TARGET_TOTALS_SQL),
+    "polysemy_histogram": (J.polysemy_histogram, S.POLYSEMY_HISTOGRAM_SQL),
+    "headword_index": (J.headword_index, S.HEADWORD_INDEX_SQL),
 }
 
 
