@@ -309,3 +309,72 @@ UNION
 SELECT {_head('word')}, target, 'redirect' FROM {_REDIRECT_WORDS}
 UNION
 SELECT page_headword, target, 'disambiguation' FROM ({DISAMBIG_POLYSEMY_SQL})"""
+
+DANGLING_LINK_TARGETS_SQL = f"""
+SELECT role, iri, count(*)::BIGINT AS uses FROM (
+  SELECT 'link' AS role, link AS iri FROM {_MENTION_ROWS} WHERE link IS NOT NULL
+  UNION ALL SELECT 'redirect_source', source FROM {_REDIRECTS}
+  UNION ALL SELECT 'redirect_target', target FROM {_REDIRECTS})
+WHERE iri NOT IN (SELECT resource FROM {_LABELS})
+GROUP BY role, iri"""
+
+DUMP_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS dump, p, count(*)::BIGINT AS statements, count(DISTINCT s)::BIGINT AS subjects,
+       count(*) FILTER (WHERE o_kind = 'iri')::BIGINT AS iri_objects,
+       count(*) FILTER (WHERE o_kind = 'literal')::BIGINT AS literal_objects,
+       count(*) FILTER (WHERE o_kind = 'bnode')::BIGINT AS bnode_objects,
+       list_sort(coalesce(list(DISTINCT o_lang) FILTER (WHERE o_lang IS NOT NULL), [])) AS tags
+FROM {_triples(t)} GROUP BY p"""
+    for t in ("label_dump", "redirect_dump", "disambig_dump", "textlink_dump"))
+
+DISAMBIG_GROUPS_SQL = f"""
+SELECT page, min(page_label) AS page_label, count(DISTINCT cand)::BIGINT AS n,
+       list_sort(list(DISTINCT cand)) AS candidates
+FROM (SELECT p.page, p.page_label, p.target || chr(31) || coalesce(t.label, '') AS cand
+      FROM ({DISAMBIG_PAGE_LABELS_SQL}) p LEFT JOIN {_LABELS} t ON p.target = t.resource)
+GROUP BY page"""
+
+LEXICON_STATS_SQL = f"""
+SELECT 'labels_lex_entries' AS lexicon, count(DISTINCT headword)::BIGINT AS words,
+       count(DISTINCT (label, resource))::BIGINT AS senses, 0::BIGINT AS synonym_edges
+FROM ({LABEL_LEXICON_SQL})
+UNION ALL
+SELECT 'redirects_syn', count(DISTINCT word), count(*), coalesce(sum(len(synonyms)), 0)
+FROM ({REDIRECT_SYNONYMS_SQL})
+UNION ALL
+SELECT 'disambig_polysem', count(DISTINCT page_headword), count(*), 0 FROM ({DISAMBIG_POLYSEMY_SQL})
+UNION ALL
+SELECT 'textlinks_polysem', count(DISTINCT word),
+       count(DISTINCT (word, sense_no)) FILTER (WHERE sense_no IS NOT NULL), 0
+FROM ({TEXTLINK_POLYSEMY_SQL})
+UNION ALL
+SELECT 'textlinks_syn', count(DISTINCT word), count(*), coalesce(sum(len(synonyms)), 0)
+FROM ({TEXTLINK_SYNONYMS_SQL})"""
+
+# Paths are followed up to the number of distinct resources, which bounds every
+# shortest path; longer walks only go round cycles.
+REDIRECT_CLOSURE_SQL = f"""
+WITH RECURSIVE d AS (SELECT DISTINCT source AS src, target AS dst FROM {_REDIRECTS} WHERE source <> target),
+bound AS (SELECT count(*) AS n FROM (SELECT src FROM d UNION SELECT dst FROM d)),
+reach(source, node, hops) AS (
+  SELECT src, dst, 1 FROM d
+  UNION
+  SELECT r.source, d.dst, r.hops + 1 FROM reach r JOIN d ON r.node = d.src
+  WHERE r.hops < (SELECT n FROM bound)),
+shortest AS (SELECT source, node, min(hops) AS hops FROM reach GROUP BY source, node),
+terminal AS (SELECT source, node AS final_target, hops FROM shortest
+             WHERE node NOT IN (SELECT src FROM d)),
+cyclic AS (SELECT DISTINCT s.source FROM shortest s
+           WHERE s.node IN (SELECT source FROM shortest WHERE source = node))
+SELECT src.source, t.final_target, t.hops::BIGINT AS hops, src.source IN (SELECT source FROM cyclic) AS cyclic
+FROM (SELECT DISTINCT src AS source FROM d) src LEFT JOIN terminal t ON src.source = t.source"""
+
+SYNONYM_COMPONENTS_SQL = f"""
+WITH RECURSIVE w AS (SELECT DISTINCT target, word FROM {_SYN_COUNTS}),
+e AS (SELECT DISTINCT a.word AS a, b.word AS b FROM w a JOIN w b ON a.target = b.target),
+reach(word, other) AS (
+  SELECT a, b FROM e
+  UNION
+  SELECT r.word, e.b FROM reach r JOIN e ON r.other = e.a)
+SELECT word, min(other) AS component, count(DISTINCT other)::BIGINT AS size
+FROM reach GROUP BY word"""

@@ -49,6 +49,12 @@ CASES = {
     "resolved_target_totals": (J.resolved_target_totals, S.RESOLVED_TARGET_TOTALS_SQL),
     "polysemy_histogram": (J.polysemy_histogram, S.POLYSEMY_HISTOGRAM_SQL),
     "headword_index": (J.headword_index, S.HEADWORD_INDEX_SQL),
+    "dangling_link_targets": (J.dangling_link_targets, S.DANGLING_LINK_TARGETS_SQL),
+    "dump_profile": (J.dump_profile, S.DUMP_PROFILE_SQL),
+    "group_disambiguations": (J.disambiguation_groups, S.DISAMBIG_GROUPS_SQL),
+    "lexicon_stats": (J.lexicon_stats, S.LEXICON_STATS_SQL),
+    "redirect_closure": (J.redirect_closure, S.REDIRECT_CLOSURE_SQL),
+    "synonym_components": (J.synonym_components, S.SYNONYM_COMPONENTS_SQL),
 }
 
 
