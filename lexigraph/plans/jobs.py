@@ -479,7 +479,7 @@ def label_conflicts(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT
 def dangling_link_targets(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     """Link targets and redirect ends without a label."""
     from ..operators.analytics import dangling
-    rows = _tl(spark, data_dir, cfg).rows
+    rows = A.mention_rows(_textlinks(spark, data_dir), cfg)
     links = rows.where(F.col("link").isNotNull()).select(F.lit("link").alias("role"), F.col("link").alias("iri"))
     edges = R.redirects_of(_redirects(spark, data_dir))
     cands = links.unionByName(

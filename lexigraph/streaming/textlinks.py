@@ -6,9 +6,10 @@ in Spark's state store by ``applyInPandasWithState``; when a late line changes a
 mention, the operator emits a retraction of the old pairing and the new pairing,
 so downstream counts are plain sums of signed deltas.
 
-Every micro-batch writes its output into its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a restart replaces its own earlier attempt:
-together with the query checkpoint this gives exactly-once results.
+The running counts advance by one Parquet version per micro-batch (previous
+version plus the batch's deltas), so a batch costs the size of the current counts.
+A batch replayed after a restart rebuilds and overwrites its own version from the
+same inputs: together with the query checkpoint this gives exactly-once results.
 """
 
 from __future__ import annotations
@@ -35,19 +36,6 @@ def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_writer(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
-    return write
-
-
-def _deltas(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch_id long").parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id long")
-
-
 def anchor_count_deltas(lines: DataFrame, cfg: LexConfig) -> DataFrame:
     """Streaming (anchor, link, delta) rows from streaming text-link lines."""
     rows = A.mention_rows(lines, cfg)
@@ -67,56 +55,104 @@ def counts_from_deltas(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.groupBy(*keys).agg(F.sum("delta").alias("freq")).where(F.col("freq") != 0)
 
 
+class RunningCounts:
+    """Counts kept as one Parquet version per micro-batch.
+
+    Version ``b`` is version ``b - 1`` plus the signed deltas of batch ``b``, so a
+    batch costs the size of the current counts, not of the whole stream so far.
+    A batch replayed after a restart rebuilds its own version from the same two
+    inputs and overwrites it, which keeps the counts exactly-once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark, self.root, self.keys = spark, root, keys
+        self.schema = ", ".join(f"{k} string" for k in keys) + ", freq long"
+
+    def _path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"version={batch_id}")
+
+    def _read(self, batch_id: int) -> DataFrame | None:
+        fs, p = _fs(self.spark, self._path(batch_id))
+        if not fs.exists(p):
+            return None
+        return self.spark.read.schema(self.schema).parquet(self._path(batch_id))
+
+    def advance(self, deltas: DataFrame, batch_id: int) -> DataFrame:
+        """Write version ``batch_id`` from the previous version and ``deltas``
+        (keys and a signed ``delta``) and return it."""
+        step = deltas.select(*self.keys, F.col("delta").alias("freq"))
+        prev = self._read(batch_id - 1) if batch_id > 0 else None
+        both = step if prev is None else prev.unionByName(step)
+        counts = both.groupBy(*self.keys).agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
+        counts.write.mode("overwrite").parquet(self._path(batch_id))
+        return self._read(batch_id)
+
+    def latest(self) -> DataFrame:
+        """The newest version, or an empty table before the first batch."""
+        fs, p = _fs(self.spark, self.root)
+        versions = []
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("version=") and fs.exists(
+                        self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    versions.append(int(name[len("version="):]))
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self._read(max(versions))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def stream_anchor_counts(spark: SparkSession, landing_dir: str, work_dir: str, cfg: LexConfig,
                          files_per_batch: int = 1) -> DataFrame:
     """Process every text-link line file present in ``landing_dir`` (restarting
     from the checkpoint in ``work_dir``) and return the current anchor counts."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    root = os.path.join(work_dir, "pair_deltas")
-    _run(anchor_count_deltas(lines, cfg), _batch_writer(root), os.path.join(work_dir, "ckpt_pairs"))
-    return counts_from_deltas(_deltas(spark, root, PAIR_DELTA_SCHEMA), ["anchor", "link"])
+    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["anchor", "link"])
+    _run(anchor_count_deltas(lines, cfg), lambda b, i: counts.advance(b, i),
+         os.path.join(work_dir, "ckpt_pairs"))
+    return counts.latest()
 
 
 def stream_textlinks_syn(spark: SparkSession, landing_dir: str, work_dir: str, cfg: LexConfig,
                          files_per_batch: int = 1) -> DataFrame:
     """Counted anchor synonyms kept up to date from streaming text-link lines.
-    After each batch the synonym table is rewritten from the summed counts."""
+    After each batch the running counts advance by the batch's deltas and the
+    synonym table is rewritten from them."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    root = os.path.join(work_dir, "use_deltas")
+    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["link", "anchor"])
     table = os.path.join(work_dir, "textlinks_syn")
-    writer = _batch_writer(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        counts = counts_from_deltas(_deltas(spark, root, USE_DELTA_SCHEMA), ["link", "anchor"])
-        X.synonyms_from_counts(counts, cfg.frequency_filter).write.mode("overwrite").parquet(table)
+        current = counts.advance(batch, batch_id)
+        X.synonyms_from_counts(current, cfg.frequency_filter).write.mode("overwrite").parquet(table)
 
     _run(target_use_deltas(lines, cfg), sink, os.path.join(work_dir, "ckpt_uses"))
-    counts = counts_from_deltas(_deltas(spark, root, USE_DELTA_SCHEMA), ["link", "anchor"])
-    return X.synonyms_from_counts(counts, cfg.frequency_filter)
+    return X.synonyms_from_counts(counts.latest(), cfg.frequency_filter)
 
 
 def stream_textlinks_polysem(spark: SparkSession, landing_dir: str, redirect_dump: DataFrame,
                              work_dir: str, cfg: LexConfig, files_per_batch: int = 1) -> DataFrame:
     """Counted anchor polysemy kept up to date from streaming text-link lines;
-    the redirect dump is a static table.  After each batch the sense table is
-    rewritten from the summed counts, so late lines can renumber an anchor."""
+    the redirect dump is a static table.  After each batch the running counts
+    advance by the batch's deltas and the sense table is rewritten from them, so
+    late lines can renumber an anchor."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    root = os.path.join(work_dir, "pair_deltas")
+    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["anchor", "link"])
     table = os.path.join(work_dir, "textlinks_polysem")
     edges = R.redirects_of(redirect_dump)
-    writer = _batch_writer(root)
-
-    def senses() -> DataFrame:
-        counts = counts_from_deltas(_deltas(spark, root, PAIR_DELTA_SCHEMA), ["anchor", "link"])
-        return X.polysemy_from_counts(counts, edges, cfg.frequency_filter)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        senses().write.mode("overwrite").parquet(table)
+        current = counts.advance(batch, batch_id)
+        X.polysemy_from_counts(current, edges, cfg.frequency_filter).write.mode("overwrite").parquet(table)
 
     _run(anchor_count_deltas(lines, cfg), sink, os.path.join(work_dir, "ckpt_pairs"))
-    return senses()
+    return X.polysemy_from_counts(counts.latest(), edges, cfg.frequency_filter)
 
 
 def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str, dump_name: str,
