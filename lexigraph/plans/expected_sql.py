@@ -378,3 +378,123 @@ reach(word, other) AS (
   SELECT r.word, e.b FROM reach r JOIN e ON r.other = e.a)
 SELECT word, min(other) AS component, count(DISTINCT other)::BIGINT AS size
 FROM reach GROUP BY word"""
+
+# --- OntoLex triples -------------------------------------------------------------------------
+
+_NS = _CFG.lex_ns
+_ONTOLEX = "http://www.w3.org/ns/lemon/ontolex#"
+_RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+_FRAC = "http://www.w3.org/nl/lemon/frac#"
+_XSD_INT = "http://www.w3.org/2001/XMLSchema#int"
+_TYPE, _VALUE = _RDF + "type", _RDF + "value"
+_ENTRY, _SENSE_CLASS = _ONTOLEX + "LexicalEntry", _ONTOLEX + "LexicalSense"
+_FORM, _REP, _SENSE, _REF = (_ONTOLEX + "canonicalForm", _ONTOLEX + "writtenRep", _ONTOLEX + "sense",
+                             _ONTOLEX + "reference")
+_TOPIC = "http://purl.org/dc/terms/subject"
+_SYNONYM = "http://www.lexinfo.net/ontology/2.0/lexinfo#synonym"
+_UNSAFE = r'[\x00-\x1F\x7F<>"{}|\\^`\[\]]'
+_STRAY_PERCENT = r"%($|[^0-9A-Fa-f]|[0-9A-Fa-f]($|[^0-9A-Fa-f]))"
+
+
+def _slug(x: str) -> str:
+    """White space to `_`; then, if an unsafe character or a stray `%` remains,
+    every unsafe character and every `%` percent-encoded."""
+    sp = x
+    for code in (32, 9, 10, 11, 12, 13):
+        sp = f"replace({sp}, chr({code}), '_')"
+    enc = (f"array_to_string(list_transform(string_split({sp}, ''), lambda c: CASE WHEN "
+           f"regexp_matches(c, '^(?:{_UNSAFE}|%)$') THEN '%' || upper(hex(c)) ELSE c END), '')")
+    return f"CASE WHEN regexp_matches({sp}, '{_UNSAFE}|{_STRAY_PERCENT}') THEN {enc} ELSE {sp} END"
+
+
+def _le(x: str) -> str:
+    return f"('{_NS}le_' || {_slug(x)})"
+
+
+def _cf(x: str) -> str:
+    return f"('{_NS}cf_' || {_slug(x)})"
+
+
+def _ls(x: str, n: str = "1") -> str:
+    return f"('{_NS}ls_' || {_slug(f'({x} || {chr(39)}_sense{chr(39)} || {n})')})"
+
+
+def _iri(s: str, p: str, o: str) -> str:
+    return f"struct_pack(s := {s}, p := '{p}', o := {o}, o_kind := 'iri', o_lang := NULL::VARCHAR, o_datatype := NULL::VARCHAR)"
+
+
+def _text(s: str, p: str, o: str) -> str:
+    return f"struct_pack(s := {s}, p := '{p}', o := {o}, o_kind := 'literal', o_lang := '{_CFG.lang}', o_datatype := NULL::VARCHAR)"
+
+
+def _entry(word: str, written: str) -> list[str]:
+    return [_iri(_le(word), _TYPE, f"'{_ENTRY}'"), _iri(_le(word), _FORM, _cf(word)),
+            _text(_cf(word), _REP, written)]
+
+
+def _sense(sense: str, target: str) -> list[str]:
+    return [_iri(sense, _TYPE, f"'{_SENSE_CLASS}'"), _iri(sense, _REF, target)]
+
+
+def _frequency(sense: str, node: str, freq: str) -> list[str]:
+    node = f"CASE WHEN {freq} IS NOT NULL THEN {node} END"
+    return [f"struct_pack(s := {sense}, p := '{_FRAC}frequency', o := {node}, o_kind := 'bnode', "
+            f"o_lang := NULL::VARCHAR, o_datatype := NULL::VARCHAR)",
+            _iri(node, _TYPE, f"'{_FRAC}CorpusFrequency'"), _iri(node, _FRAC + "corpus", f"'{_CFG.corpus}'"),
+            f"struct_pack(s := {node}, p := '{_VALUE}', o := {freq}::VARCHAR, o_kind := 'literal', "
+            f"o_lang := NULL::VARCHAR, o_datatype := '{_XSD_INT}')"]
+
+
+def _node(lexicon: str, word: str, key: str) -> str:
+    return f"('_:f' || md5(concat_ws(chr(31), '{lexicon}', '{_CFG.lang}', {word}, {key})))"
+
+
+def _emit(rows: str, triples: list[str], group: str | None = None, where: str = "TRUE") -> str:
+    """Distinct triples (within each group) generated from every row of ``rows``."""
+    g = f"{group} AS group_key, " if group else ""
+    gk = "group_key, " if group else ""
+    return f"""
+SELECT DISTINCT {gk}t.s, t.p, t.o, t.o_kind, t.o_lang, t.o_datatype FROM (
+  SELECT {g}unnest([{', '.join(triples)}]) AS t FROM ({rows}) WHERE {where})
+WHERE t.s IS NOT NULL AND t.o IS NOT NULL"""
+
+
+MINT_IDENTIFIERS_SQL = f"""
+SELECT word, {_le('word')} AS entry, {_cf('word')} AS form, {_ls('word')} AS sense
+FROM (SELECT DISTINCT {_head('label')} AS word FROM {_LABELS})"""
+
+EMIT_ENTRIES_SQL = _emit(LABEL_LEXICON_SQL, _entry("headword", "headword")
+                         + [_iri(_le("headword"), _SENSE, _ls("label"))])
+
+EMIT_SENSES_SQL = _emit(LABEL_LEXICON_SQL, _sense(_ls("label"), "resource")
+                        + [_text(_ls("label"), _TOPIC, "qualifier")])
+
+EMIT_LABEL_GRAPHS_SQL = _emit(
+    f"SELECT line_id, resource, label, {_head('label')} AS headword, {_qual('label')} AS qualifier FROM {_LABELS}",
+    _entry("headword", "headword") + [_iri(_le("headword"), _SENSE, _ls("label"))]
+    + _sense(_ls("label"), "resource") + [_text(_ls("label"), _TOPIC, "qualifier")], group="line_id")
+
+EMIT_FREQUENCIES_SQL = _emit(
+    f"SELECT DISTINCT word, sense_no, raw_target, freq FROM ({TEXTLINK_POLYSEMY_SQL}) WHERE freq IS NOT NULL",
+    _frequency(_ls("word", "sense_no"), _node("textlinks_polysem", "word", "raw_target"), "freq"))
+
+EMIT_POLYSEMY_SQL = _emit(
+    TEXTLINK_POLYSEMY_SQL,
+    _entry("word", "word")
+    + [_iri(_le("word"), _SENSE, _ls("word", "sense_no"))] + _sense(_ls("word", "sense_no"), "target")
+    + _frequency(_ls("word", "sense_no"), _node("textlinks_polysem", "word", "raw_target"), "freq"),
+    group="word")
+
+EMIT_SYNSETS_SQL = f"""
+{_emit(TEXTLINK_SYNONYMS_SQL, _entry("word", "word") + [_iri(_le("word"), _SENSE, _ls("word"))]
+       + _sense(_ls("word"), "target") + _frequency(_ls("word"), _node("textlinks_syn", "word", "target"), "freq"),
+       group="target")}
+UNION
+SELECT target, {_ls('word')}, '{_SYNONYM}', {_ls('v')}, 'iri', NULL, NULL
+FROM (SELECT target, word, unnest(synonyms) AS v FROM ({TEXTLINK_SYNONYMS_SQL}))"""
+
+EMIT_DISAMBIGUATIONS_SQL = _emit(
+    DISAMBIG_POLYSEMY_SQL,
+    _entry("page_headword", "page_headword") + [_iri(_le("page_headword"), _SENSE, _ls("word"))]
+    + _entry("word_headword", "page_headword") + [_iri(_le("word_headword"), _SENSE, _ls("word"))]
+    + _sense(_ls("word"), "target") + [_text(_ls("word"), _TOPIC, "qualifier")], group="page")

@@ -55,6 +55,14 @@ CASES = {
     "lexicon_stats": (J.lexicon_stats, S.LEXICON_STATS_SQL),
     "redirect_closure": (J.redirect_closure, S.REDIRECT_CLOSURE_SQL),
     "synonym_components": (J.synonym_components, S.SYNONYM_COMPONENTS_SQL),
+    "mint_identifiers": (J.headword_identifiers, S.MINT_IDENTIFIERS_SQL),
+    "emit_entries": (J.label_entry_triples, S.EMIT_ENTRIES_SQL),
+    "emit_senses": (J.label_sense_triples, S.EMIT_SENSES_SQL),
+    "emit_label_graphs": (J.label_graph_triples, S.EMIT_LABEL_GRAPHS_SQL),
+    "emit_frequencies": (J.polysemy_frequency_triples, S.EMIT_FREQUENCIES_SQL),
+    "emit_polysemy": (J.polysemy_triples, S.EMIT_POLYSEMY_SQL),
+    "emit_synsets": (J.synset_triples, S.EMIT_SYNSETS_SQL),
+    "emit_disambiguations": (J.disambiguation_graph_triples, S.EMIT_DISAMBIGUATIONS_SQL),
 }
 
 
