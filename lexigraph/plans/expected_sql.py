@@ -498,3 +498,47 @@ EMIT_DISAMBIGUATIONS_SQL = _emit(
     _entry("page_headword", "page_headword") + [_iri(_le("page_headword"), _SENSE, _ls("word"))]
     + _entry("word_headword", "page_headword") + [_iri(_le("word_headword"), _SENSE, _ls("word"))]
     + _sense(_ls("word"), "target") + [_text(_ls("word"), _TOPIC, "qualifier")], group="page")
+
+# --- groupings, splits and unions ----------------------------------------------------------
+
+MENTION_ANCHORS_SQL = f"""
+SELECT p.mention, p.link, r.anchor
+FROM {_PAIRS} p JOIN {_MENTION_ROWS} r ON p.mention = r.mention WHERE r.anchor IS NOT NULL
+UNION ALL
+SELECT mention, link, NULL FROM {_PAIRS} WHERE anchor IS NULL"""
+
+REDIRECT_GROUPS_OF_THREE_SQL = f"""
+SELECT line_id, source, target, size FROM (
+  SELECT line_id, source, target, count(*) OVER (PARTITION BY target)::BIGINT AS size FROM {_REDIRECTS})
+WHERE size BETWEEN 3 AND 3"""
+
+LABEL_REDIRECT_UNION_SQL = f"""
+SELECT 'label_dump' AS dump, line_id, s, p, o, o_kind, o_lang, o_datatype FROM {_triples('label_dump')}
+UNION ALL
+SELECT 'redirect_dump', line_id, s, p, o, o_kind, o_lang, o_datatype FROM {_triples('redirect_dump')}"""
+
+LINK_SPLIT_SQL = f"""
+SELECT CASE WHEN p = '{LINK}' THEN 'match' ELSE 'rest' END AS side, line_id, s, p, o
+FROM {_triples('textlink_dump')}"""
+
+SUBJECT_GROUPS_SQL = f"""
+SELECT s, count(*)::BIGINT AS n, list_sort(list(p || chr(31) || o)) AS statements
+FROM {_triples('textlink_dump')} GROUP BY s"""
+
+FIRST_LABEL_TRIPLES_SQL = f"""
+SELECT line_id, s, p, o, o_kind, o_lang, o_datatype FROM {_triples('label_dump')} ORDER BY line_id LIMIT 1000"""
+
+TEXTLINK_LEXICON_SQL = f"""
+SELECT 'polysem' AS output, word, sense_no, raw_target, target, freq FROM ({TEXTLINK_POLYSEMY_SQL})
+UNION ALL
+SELECT 'syn', word, 1::BIGINT, target, target, freq FROM ({TEXTLINK_SYNONYMS_SQL})"""
+
+LEXICON_SENSES_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'labels_lex_entries' AS lexicon, headword AS word, 1::BIGINT AS sense_no, resource AS target,
+         NULL::BIGINT AS freq FROM ({LABEL_LEXICON_SQL})
+  UNION ALL SELECT 'redirects_syn', headword, 1, target, NULL FROM ({REDIRECT_SYNONYMS_SQL})
+  UNION ALL SELECT 'disambig_polysem', word_headword, 1, target, NULL FROM ({DISAMBIG_POLYSEMY_SQL})
+  UNION ALL SELECT 'textlinks_polysem', word, sense_no, target, freq FROM ({TEXTLINK_POLYSEMY_SQL})
+            WHERE target IS NOT NULL
+  UNION ALL SELECT 'textlinks_syn', word, 1, target, freq FROM ({TEXTLINK_SYNONYMS_SQL}))"""

@@ -63,6 +63,15 @@ CASES = {
     "emit_polysemy": (J.polysemy_triples, S.EMIT_POLYSEMY_SQL),
     "emit_synsets": (J.synset_triples, S.EMIT_SYNSETS_SQL),
     "emit_disambiguations": (J.disambiguation_graph_triples, S.EMIT_DISAMBIGUATIONS_SQL),
+    "pair_mention_anchors": (J.mention_anchor_pairs, S.MENTION_ANCHORS_SQL),
+    "filter_group_size": (J.redirect_groups_of_size, S.REDIRECT_GROUPS_OF_THREE_SQL),
+    "union_triples": (J.union_label_redirect_triples, S.LABEL_REDIRECT_UNION_SQL),
+    "split_by_predicate": (J.split_link_statements, S.LINK_SPLIT_SQL),
+    "group_by_subject": (J.group_textlink_subjects, S.SUBJECT_GROUPS_SQL),
+    "limit_rows": (J.limit_label_triples, S.FIRST_LABEL_TRIPLES_SQL),
+    "textlinks_lexicon": (J.textlinks_lexicon, S.TEXTLINK_LEXICON_SQL),
+    "lexicon_senses": (J.lexicon_senses, S.LEXICON_SENSES_SQL),
+    "dedup_within_group": (J.disambiguation_triple_sets, S.EMIT_DISAMBIGUATIONS_SQL),
 }
 
 
