@@ -542,3 +542,50 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'textlinks_polysem', word, sense_no, target, freq FROM ({TEXTLINK_POLYSEMY_SQL})
             WHERE target IS NOT NULL
   UNION ALL SELECT 'textlinks_syn', word, 1, target, freq FROM ({TEXTLINK_SYNONYMS_SQL}))"""
+
+# --- rendering and ingest ------------------------------------------------------------------
+
+
+def _node_term(x: str) -> str:
+    return f"CASE WHEN starts_with({x}, '_:') THEN {x} ELSE '<' || {x} || '>' END"
+
+
+def _line(s: str = "s", p: str = "p", o: str = "o", kind: str = "o_kind", lang: str = "o_lang",
+          dt: str = "o_datatype") -> str:
+    """An N-Triples line: single spaces; literals escaped backslash first, then quote,
+    newline, carriage return and tab."""
+    esc = f"replace({o}, '\\', '\\\\')"
+    for raw, out in (("'\"'", "'\\\"'"), ("chr(10)", "'\\n'"), ("chr(13)", "'\\r'"), ("chr(9)", "'\\t'")):
+        esc = f"replace({esc}, {raw}, {out})"
+    obj = (f"CASE {kind} WHEN 'iri' THEN '<' || {o} || '>' WHEN 'bnode' THEN {o} "
+           f"ELSE '\"' || {esc} || '\"' || CASE WHEN {lang} IS NOT NULL THEN '@' || {lang} "
+           f"WHEN {dt} IS NOT NULL THEN '^^<' || {dt} || '>' ELSE '' END END")
+    return f"({_node_term(s)} || ' ' || {_node_term(p)} || ' ' || {obj} || ' .')"
+
+
+EXPORTED_LABEL_LINES_SQL = f"SELECT line_id, {_line()} AS line FROM {_triples('label_dump')}"
+
+WRITTEN_LABEL_LINES_SQL = f"SELECT {_line()} AS line FROM {_triples('label_dump')}"
+
+MERGED_STATEMENT_LINES_SQL = " UNION ".join(
+    f"SELECT trimmed AS line FROM ({_parsed(t)}) WHERE valid"
+    for t in ("label_dump", "redirect_dump", "disambig_dump"))
+
+FLAT_DISAMBIGUATION_GRAPHS_SQL = f"""
+SELECT group_key, line, count(*) OVER (PARTITION BY group_key)::BIGINT AS n
+FROM (SELECT DISTINCT group_key, {_line()} AS line FROM ({EMIT_DISAMBIGUATIONS_SQL}))"""
+
+SYNSET_DOCUMENTS_SQL = f"""
+SELECT group_key, count(*)::BIGINT AS n_triples, string_agg(line, chr(10) ORDER BY line) AS document
+FROM (SELECT DISTINCT group_key, {_line()} AS line FROM ({EMIT_SYNSETS_SQL}))
+GROUP BY group_key"""
+
+INGEST_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS dump, src_file, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE valid)::BIGINT AS statements,
+       count(DISTINCT (s, p, o, o_kind, o_lang, o_datatype)) FILTER (WHERE valid)::BIGINT AS distinct_statements,
+       count(*) FILTER (WHERE NOT valid AND trimmed = '')::BIGINT AS blank,
+       count(*) FILTER (WHERE NOT valid AND starts_with(trimmed, '#'))::BIGINT AS comment,
+       count(*) FILTER (WHERE NOT valid AND trimmed <> '' AND NOT starts_with(trimmed, '#'))::BIGINT AS malformed
+FROM ({_parsed(t)}) GROUP BY src_file"""
+    for t in ("label_dump", "redirect_dump", "disambig_dump", "textlink_dump"))

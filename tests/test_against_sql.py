@@ -72,6 +72,12 @@ CASES = {
     "textlinks_lexicon": (J.textlinks_lexicon, S.TEXTLINK_LEXICON_SQL),
     "lexicon_senses": (J.lexicon_senses, S.LEXICON_SENSES_SQL),
     "dedup_within_group": (J.disambiguation_triple_sets, S.EMIT_DISAMBIGUATIONS_SQL),
+    "export_ntriples": (J.export_label_lines, S.EXPORTED_LABEL_LINES_SQL),
+    "write_dataset": (J.write_label_lines, S.WRITTEN_LABEL_LINES_SQL),
+    "merge_distinct": (J.merge_statement_lines, S.MERGED_STATEMENT_LINES_SQL),
+    "flatten_graphs": (J.flatten_disambiguation_graphs, S.FLAT_DISAMBIGUATION_GRAPHS_SQL),
+    "group_ntriples_docs": (J.synset_ntriples_documents, S.SYNSET_DOCUMENTS_SQL),
+    "ingest_dumps": (J.ingest_dumps, S.INGEST_REPORT_SQL),
 }
 
 
