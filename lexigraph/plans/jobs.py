@@ -608,9 +608,12 @@ def approx_sense_freq_quantiles(spark: SparkSession, data_dir: str, cfg: LexConf
 
 def _dumps(spark: SparkSession, data_dir: str) -> X.Dumps:
     """The dumps present in a data folder; missing ones are None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
     def maybe(name):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+        return read_dump(spark, data_dir, name) if path.getFileSystem(conf).exists(path) else None
     return X.Dumps(labels=maybe("label_dump"), redirects=maybe("redirect_dump"),
                    disambiguations=maybe("disambig_dump"), textlinks=maybe("textlink_dump"))
 
