@@ -125,3 +125,20 @@ def dump_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.count(F.when(F.col("o_kind") == "bnode", 1)).alias("bnode_objects"),
         F.array_sort(F.collect_set("o_lang")).alias("tags"),
     )
+
+
+AGREEMENT_SOURCES = ("label", "redirect", "disambiguation", "anchor")
+
+
+def source_agreement(named: DataFrame) -> DataFrame:
+    """Per (headword, resource): which sources name the resource with that word.
+
+    ``named`` holds (headword, resource, source) rows, source one of
+    :data:`AGREEMENT_SOURCES`.  The result has one boolean column per source and
+    ``sources``, how many of them agree.  A plain hash aggregate with partial
+    aggregation; no group is gathered in one place.
+    """
+    flags = [F.max(F.col("source") == s).alias(s + "s") for s in AGREEMENT_SOURCES]
+    g = named.groupBy("headword", "resource").agg(*flags)
+    count = reduce(lambda a, b: a + b, [F.col(s + "s").cast("bigint") for s in AGREEMENT_SOURCES])
+    return g.select("headword", "resource", *[s + "s" for s in AGREEMENT_SOURCES], count.alias("sources"))

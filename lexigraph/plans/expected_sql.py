@@ -589,3 +589,12 @@ INGEST_REPORT_SQL = " UNION ALL ".join(
        count(*) FILTER (WHERE NOT valid AND trimmed <> '' AND NOT starts_with(trimmed, '#'))::BIGINT AS malformed
 FROM ({_parsed(t)}) GROUP BY src_file"""
     for t in ("label_dump", "redirect_dump", "disambig_dump", "textlink_dump"))
+
+CROSS_LEXICON_AGREEMENT_SQL = f"""
+SELECT headword, resource,
+       bool_or(source = 'label') AS labels, bool_or(source = 'redirect') AS redirects,
+       bool_or(source = 'disambiguation') AS disambiguations, bool_or(source = 'anchor') AS anchors,
+       count(DISTINCT source)::BIGINT AS sources
+FROM (SELECT * FROM ({HEADWORD_INDEX_SQL})
+      UNION SELECT word, target, 'anchor' FROM ({TEXTLINK_POLYSEMY_SQL}) WHERE target IS NOT NULL)
+GROUP BY headword, resource"""

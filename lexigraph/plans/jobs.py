@@ -563,6 +563,19 @@ def headword_index(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_
     return lab.unionByName(red).unionByName(dis).distinct()
 
 
+def cross_lexicon_agreement(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which sources name each (headword, resource): labels, redirects,
+    disambiguation pages and link anchors (filter off, targets after one
+    redirect hop).  Words that only one source knows are candidates for review;
+    words all sources agree on are the core of the lexicon."""
+    from ..operators.analytics import source_agreement
+    index = headword_index(spark, data_dir, cfg)
+    anchors = textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False).where(
+        F.col("target").isNotNull()).select(
+        F.col("word").alias("headword"), F.col("target").alias("resource"), F.lit("anchor").alias("source"))
+    return source_agreement(index.unionByName(anchors))
+
+
 # --- approximate reports ------------------------------------------------------------------------------
 
 def approx_anchor_variety(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:

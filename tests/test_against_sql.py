@@ -78,6 +78,7 @@ CASES = {
     "flatten_graphs": (J.flatten_disambiguation_graphs, S.FLAT_DISAMBIGUATION_GRAPHS_SQL),
     "group_ntriples_docs": (J.synset_ntriples_documents, S.SYNSET_DOCUMENTS_SQL),
     "ingest_dumps": (J.ingest_dumps, S.INGEST_REPORT_SQL),
+    "cross_lexicon_agreement": (J.cross_lexicon_agreement, S.CROSS_LEXICON_AGREEMENT_SQL),
 }
 
 
