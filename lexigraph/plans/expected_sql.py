@@ -598,3 +598,13 @@ SELECT headword, resource,
 FROM (SELECT * FROM ({HEADWORD_INDEX_SQL})
       UNION SELECT word, target, 'anchor' FROM ({TEXTLINK_POLYSEMY_SQL}) WHERE target IS NOT NULL)
 GROUP BY headword, resource"""
+
+CLOSURE_RESOLVED_POLYSEMY_SQL = f"""
+SELECT word, target, count(*)::BIGINT AS n_senses, sum(freq)::BIGINT AS freq,
+       list_sort(list_distinct(list(raw_target))) AS raw_targets
+FROM (SELECT DISTINCT s.word, coalesce(c.final_target, s.raw_target) AS target, s.sense_no, s.raw_target, s.freq
+      FROM {_POLYSEM_NUMBERED} s
+      LEFT JOIN (SELECT source, final_target FROM ({REDIRECT_CLOSURE_SQL}) WHERE final_target IS NOT NULL) c
+        ON s.raw_target = c.source
+      WHERE s.raw_target IS NOT NULL)
+GROUP BY word, target"""

@@ -563,6 +563,26 @@ def headword_index(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_
     return lab.unionByName(red).unionByName(dis).distinct()
 
 
+def resolved_textlinks_polysem(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Anchor senses with targets followed through redirects to their final
+    resources, any number of hops, and merged per final resource.
+
+    The numbered senses (filter off) are joined to the redirect closure: a
+    redirected target becomes every terminal resource it reaches; a target that
+    is not redirected, or reaches only cycles, stays as it is.  Senses of a word
+    that end on one resource are merged as in :func:`resolved_target_totals`.
+    """
+    from ..operators.analytics import resolved_target_totals as merge
+    from ..operators.closure import redirect_closure as closure
+    finals = closure(R.redirects_of(_redirects(spark, data_dir))).where(
+        F.col("final_target").isNotNull()).select(F.col("source").alias("__src"), "final_target")
+    poly = X.textlinks_polysemy(_textlinks(spark, data_dir), None, cfg.with_filter(False)).where(
+        F.col("raw_target").isNotNull())
+    joined = poly.join(finals, poly["raw_target"] == finals["__src"], "left").select(
+        "word", "sense_no", "raw_target", F.coalesce("final_target", "raw_target").alias("target"), "freq")
+    return merge(joined)
+
+
 def cross_lexicon_agreement(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     """Which sources name each (headword, resource): labels, redirects,
     disambiguation pages and link anchors (filter off, targets after one

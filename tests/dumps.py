@@ -51,3 +51,10 @@ def uses(anchor: str, target: str, n: int, start: int) -> list[str]:
     for i in range(n):
         out += mention_lines(f"{start + i},{start + i + 1}", anchor, target)
     return out
+
+
+def write_folder(spark: SparkSession, root: str, **tables: list[str]) -> str:
+    """Write each named list of lines as ``<root>/<name>.parquet``; returns root."""
+    for name, lines in tables.items():
+        dump(spark, lines, src=f"{name}/shard-000.nt.bz2").write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    return root

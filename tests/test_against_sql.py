@@ -79,6 +79,7 @@ CASES = {
     "group_ntriples_docs": (J.synset_ntriples_documents, S.SYNSET_DOCUMENTS_SQL),
     "ingest_dumps": (J.ingest_dumps, S.INGEST_REPORT_SQL),
     "cross_lexicon_agreement": (J.cross_lexicon_agreement, S.CROSS_LEXICON_AGREEMENT_SQL),
+    "resolved_textlinks_polysem": (J.resolved_textlinks_polysem, S.CLOSURE_RESOLVED_POLYSEMY_SQL),
 }
 
 

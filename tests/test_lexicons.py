@@ -184,3 +184,18 @@ def test_text_links_without_redirects_build_nothing(spark, caplog):
         out = build.lexicon_triples(dumps, MK)
     assert set(out) == {"labels_lex_entries"}
     assert "without redirects" in caplog.text
+
+
+def test_closure_resolution_follows_chains_and_merges_senses(spark, tmp_path):
+    from lexigraph.plans import jobs as J
+    from tests.dumps import write_folder
+    d = write_folder(
+        spark, str(tmp_path),
+        # made-up dump: w links to A (x2), B and C; A -> B -> C is a chain, D <-> E a two-cycle
+        textlink_dump=uses("w", "A", 2, 0) + uses("w", "B", 1, 10) + uses("w", "D", 1, 20) + uses("v", "Z", 1, 30),
+        redirect_dump=[redirect("A", "B"), redirect("B", "C"), redirect("D", "E"), redirect("E", "D")])
+    got = sorted((r["word"], r["target"], r["n_senses"], r["freq"], tuple(r["raw_targets"]))
+                 for r in J.resolved_textlinks_polysem(spark, d).collect())
+    assert got == [("v", RES + "Z", 1, 1, (RES + "Z",)),
+                   ("w", RES + "C", 2, 3, (RES + "A", RES + "B")),
+                   ("w", RES + "D", 1, 1, (RES + "D",))]
