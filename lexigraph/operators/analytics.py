@@ -142,3 +142,18 @@ def source_agreement(named: DataFrame) -> DataFrame:
     g = named.groupBy("headword", "resource").agg(*flags)
     count = reduce(lambda a, b: a + b, [F.col(s + "s").cast("bigint") for s in AGREEMENT_SOURCES])
     return g.select("headword", "resource", *[s + "s" for s in AGREEMENT_SOURCES], count.alias("sources"))
+
+
+def label_languages(label_triples: DataFrame, lang: str) -> DataFrame:
+    """Per labelled resource: how many label statements it has, their language
+    tags (sorted, untagged labels left out) and whether any label is in the run
+    language ``lang`` (the tag equals it or starts with it and ``-``, ignoring
+    case; an untagged label counts as the run language, since every build stamps
+    its own tag on the text)."""
+    tag = F.lower(F.col("o_lang"))
+    in_run = F.col("o_lang").isNull() | (tag == lang.lower()) | tag.startswith(lang.lower() + "-")
+    return label_triples.where(F.col("o_kind") == "literal").groupBy(F.col("s").alias("resource")).agg(
+        F.count(F.lit(1)).alias("labels"),
+        F.array_sort(F.collect_set("o_lang")).alias("tags"),
+        F.max(in_run).alias("in_run_language"),
+    )

@@ -608,3 +608,10 @@ FROM (SELECT DISTINCT s.word, coalesce(c.final_target, s.raw_target) AS target,
         ON s.raw_target = c.source
       WHERE s.raw_target IS NOT NULL)
 GROUP BY word, target"""
+
+LABEL_LANGUAGES_SQL = f"""
+SELECT s AS resource, count(*)::BIGINT AS labels,
+       list_sort(coalesce(list(DISTINCT o_lang) FILTER (WHERE o_lang IS NOT NULL), [])) AS tags,
+       bool_or(o_lang IS NULL OR lower(o_lang) = '{_CFG.lang}' OR starts_with(lower(o_lang), '{_CFG.lang}-'))
+         AS in_run_language
+FROM {_triples('label_dump')} WHERE o_kind = 'literal' GROUP BY s"""

@@ -583,6 +583,14 @@ def resolved_textlinks_polysem(spark: SparkSession, data_dir: str, cfg: LexConfi
     return merge(joined)
 
 
+def label_language_report(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Language tags of every labelled resource, and whether it has a label in
+    the run language; resources without one get labels of another language
+    written under the run's tag."""
+    from ..operators.analytics import label_languages
+    return label_languages(load_triples(_labels(spark, data_dir), keep=[]), cfg.lang)
+
+
 def cross_lexicon_agreement(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     """Which sources name each (headword, resource): labels, redirects,
     disambiguation pages and link anchors (filter off, targets after one

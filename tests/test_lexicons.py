@@ -199,3 +199,15 @@ def test_closure_resolution_follows_chains_and_merges_senses(spark, tmp_path):
     assert got == [("v", RES + "Z", 1, 1, (RES + "Z",)),
                    ("w", RES + "C", 2, 3, (RES + "A", RES + "B")),
                    ("w", RES + "D", 1, 1, (RES + "D",))]
+
+
+def test_label_languages_ignore_tag_case_and_accept_subtags(spark, tmp_path):
+    from lexigraph.plans import jobs as J
+    from tests.dumps import write_folder
+    d = write_folder(spark, str(tmp_path), label_dump=[
+        label("A", "a", "XX"), label("A", "a", "de"), label("B", "b", "xx-Latn"), label("C", "c", "de"),
+        label("C", "c2", "en"), f'<{RES}D> <{V.RDF_TYPE}> "plain" .', f"<{RES}E> <{V.RDF_TYPE}> <{RES}F> ."])
+    got = {r["resource"]: (r["labels"], r["tags"], r["in_run_language"])
+           for r in J.label_language_report(spark, d).collect()}
+    assert got == {RES + "A": (2, ["XX", "de"], True), RES + "B": (1, ["xx-Latn"], True),
+                   RES + "C": (2, ["de", "en"], False), RES + "D": (1, [], True)}
