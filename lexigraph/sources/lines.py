@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -12,18 +12,28 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root``, recursively, decompressed by its
     suffix (.bz2, .gz): (src_file relative to root, 1-based line_no, line).
 
-    Each file is read as one text value and split at newlines, so line numbers
-    are exact whatever the compression; one trailing newline ends the last line.
-    A file is therefore handled by one task, which suits sharded dumps.
+    Files are read with the splittable line reader, so a large file is read by
+    many tasks and no task holds more than one split.  A line's number is its
+    position inside its split (read order) plus the line counts of the earlier
+    splits of the same file.  The lines are shuffled once, by (file, split); the
+    numbering window and the per-split counts share that exchange, and only the
+    small table of split offsets moves again.
     """
     base = urlparse(root).path.rstrip("/") + "/"
-    files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-             .select(F.url_decode(F.col("_metadata.file_path")).alias("path"), "value"))
-    rel = F.substring_index(F.col("path"), base, -1)
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return files.select(rel.alias("src_file"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
-        .select("src_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("pos"),
+                   F.col("value").alias("line"))
+           .repartition("path", "block"))
+    local = raw.withColumn(
+        "idx", F.row_number().over(Window.partitionBy("path", "block").orderBy("pos")))
+    sizes = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    rel = F.substring_index(F.url_decode(F.col("path")), base, -1)
+    return local.join(offsets, ["path", "block"]).select(
+        rel.alias("src_file"), (F.col("offset") + F.col("idx")).cast("bigint").alias("line_no"), "line")
 
 
 def spread(lines: DataFrame) -> DataFrame:
