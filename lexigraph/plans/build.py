@@ -121,14 +121,18 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
     """
     parts: list[DataFrame] = []
     if dumps.labels is not None:
-        lab = G.export_lines(R.labels_of(dumps.labels).select(
+        labels = R.labels_of(dumps.labels)
+        lab = G.export_lines(labels.select(
             "line_id", F.col("resource").alias("s"), F.lit(cfg.label_predicate).alias("p"),
             F.col("label").alias("o"), F.lit("literal").alias("o_kind"),
             F.lit(None).cast("string").alias("o_lang"), F.lit(None).cast("string").alias("o_datatype")),
             keep=["line_id"])
         first = lab.orderBy("line_id").limit(1).withColumnRenamed("line_id", "group_key")
         parts.append(_input_doc(first, "labels_lex_entries"))
-        parts.append(_output_doc(_first_groups(X.label_lexicon_triples(dumps.labels, cfg)),
+        # Every group's graph depends on its own rows only, so each sample group
+        # is picked from a small key table first and only its graph is built.
+        first_label = labels.orderBy("line_id").limit(1)
+        parts.append(_output_doc(X.label_lexicon_triples(None, cfg, labels=first_label),
                                  "labels_lex_entries", cfg))
         if dumps.disambiguations is not None:
             edges = R.disambiguation_edges(dumps.disambiguations, cfg)
@@ -139,8 +143,11 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
                                          F.lit(f"<{cfg.disambiguates_predicate}>"),
                                          F.concat(F.lit("<"), F.col("target"), F.lit("> ."))).alias("line"))
             parts.append(_input_doc(rows, "disambig_polysem"))
-            parts.append(_output_doc(_first_groups(
-                X.disambiguation_triples(dumps.disambiguations, dumps.labels, cfg)), "disambig_polysem", cfg))
+            labelled = labels.select(F.col("resource").alias("page")).distinct()
+            page = edges.join(labelled, "page", "left_semi").select("page").distinct().orderBy("page").limit(1)
+            one_page = edges.join(F.broadcast(page), "page", "left_semi")
+            parts.append(_output_doc(O.emit_disambiguations(R.disambig_senses(one_page, labels), cfg),
+                                     "disambig_polysem", cfg))
         if dumps.redirects is not None:
             edges = R.redirects_of(dumps.redirects)
             three = G.filter_group_size(edges, "target", 3, 3)
@@ -150,8 +157,10 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
                                          F.lit(f"<{cfg.redirects_predicate}>"),
                                          F.concat(F.lit("<"), F.col("target"), F.lit("> ."))).alias("line"))
             parts.append(_input_doc(rows, "redirects_syn"))
-            parts.append(_output_doc(_first_groups(
-                X.redirect_synonym_triples(dumps.redirects, dumps.labels, cfg)), "redirects_syn", cfg))
+            target = R.redirect_words(edges, labels).select("target").distinct().orderBy("target").limit(1)
+            one_target = edges.join(F.broadcast(target), "target", "left_semi")
+            parts.append(_output_doc(O.emit_redirect_synsets(
+                X.redirect_synonyms_of_edges(one_target, labels), cfg), "redirects_syn", cfg))
     if dumps.textlinks is not None:
         t = X.textlink_tables(dumps.textlinks, cfg)
         mentions = t.pairs.select("mention").orderBy("mention").limit(10)

@@ -58,7 +58,12 @@ def redirect_synonyms(redirect_dump: DataFrame, label_dump: DataFrame | None,
     """(target, word, headword, qualifier, synonyms): synonym sets of redirect
     targets, made of their labelled aliases and their own smallest label."""
     labels = labels if labels is not None else R.labels_of(label_dump)
-    words = R.redirect_words(R.redirects_of(redirect_dump), labels)
+    return redirect_synonyms_of_edges(R.redirects_of(redirect_dump), labels)
+
+
+def redirect_synonyms_of_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Redirect synonym sets from parsed (source, target) edges and labels."""
+    words = R.redirect_words(edges, labels)
     return R.with_synonyms(words).select(
         "target", "word", headword("word").alias("headword"),
         qualifier("word").alias("qualifier"), "synonyms",
