@@ -36,15 +36,26 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
         rel.alias("src_file"), (F.col("offset") + F.col("idx")).cast("bigint").alias("line_no"), "line")
 
 
+SPREAD_MAX_BYTES_CONF = "spark.lexigraph.spreadMaxBytes"
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(lines: DataFrame) -> DataFrame:
     """Spread a small line table over every core before the CPU-heavy parse.
 
     A dump stored as a few large row groups is scanned by a few tasks only.  When
-    the scan yields fewer partitions than the session's default parallelism, the
-    lines are dealt round-robin onto that many partitions; a large dump is
-    already split by the scan and passes unchanged, so no big input is shuffled.
+    the scan yields fewer partitions than the session's default parallelism and
+    the input is small (at most ``spark.lexigraph.spreadMaxBytes``, 1 GiB by
+    default, by the scan's size statistics), the lines are dealt round-robin onto
+    that many partitions.  A large dump passes unchanged: reshuffling it would
+    cost more than the idle cores, and the scan already splits it.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
+    spark = lines.sparkSession
+    target = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines
+    limit = int(spark.conf.get(SPREAD_MAX_BYTES_CONF, str(SPREAD_MAX_BYTES)))
+    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > limit:
+        return lines
     return lines.repartition(target)

@@ -52,3 +52,14 @@ def test_loader_parses_each_line_once(spark, sf0001):
 def test_prefilter_is_pushed_into_the_scan(spark, sf0001):
     plan = _plan(J.prefilter_textlink_lines(spark, sf0001))
     assert "StringContains(line," in plan
+
+
+def test_large_inputs_are_not_reshuffled(spark, sf0001):
+    from lexigraph.sources.lines import SPREAD_MAX_BYTES_CONF, spread
+    raw = spark.read.parquet(f"{sf0001}/textlink_dump.parquet")
+    assert spread(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spark.conf.set(SPREAD_MAX_BYTES_CONF, "1")
+    try:
+        assert "RoundRobinPartitioning" not in _plan(spread(raw))
+    finally:
+        spark.conf.unset(SPREAD_MAX_BYTES_CONF)
