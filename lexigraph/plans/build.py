@@ -265,7 +265,7 @@ def resumable_textlinks_build(spark: SparkSession, textlink_dump: DataFrame, red
         F.col("a").alias("link"), F.col("b").alias("anchor"), "freq")
     edges = R.redirects_of(redirect_dump)
     poly = X.polysemy_from_counts(poly_counts, edges, cfg.frequency_filter)
-    syn = X.synonyms_from_counts(syn_counts, cfg.frequency_filter)
+    syn = X.synonyms_from_counts(syn_counts, cfg.frequency_filter, cfg.max_synonym_group)
     both = poly.select(F.lit("polysem").alias("output"), *X.POLYSEM_COLUMNS).unionByName(
         syn.select(F.lit("syn").alias("output"), "word", F.lit(1).cast("bigint").alias("sense_no"),
                    F.col("target").alias("raw_target"), "target", "freq"))
@@ -276,7 +276,8 @@ def resumable_textlinks_build(spark: SparkSession, textlink_dump: DataFrame, red
         ("textlinks_polysem", O.emit_polysemy(
             published.where(F.col("output") == "polysem").select(*X.POLYSEM_COLUMNS), cfg)),
         ("textlinks_syn", O.emit_synsets(R.with_synonyms(
-            published.where(F.col("output") == "syn").select("target", "word", "freq")), cfg)),
+            published.where(F.col("output") == "syn").select("target", "word", "freq"),
+            max_group=cfg.max_synonym_group), cfg)),
     ):
         final = os.path.join(out_dir, f"{name}.nt")
         staged = f"{final}.__{run_id}"

@@ -129,13 +129,14 @@ def polysemy_from_counts(counts: DataFrame, redirect_edges: DataFrame | None,
     return resolved.select(*POLYSEM_COLUMNS)
 
 
-def anchor_synonyms(rows: DataFrame, pairs: DataFrame, filter_on: bool) -> DataFrame:
+def anchor_synonyms(rows: DataFrame, pairs: DataFrame, filter_on: bool,
+                    max_group: int = 2000) -> DataFrame:
     """Counted synonym sets from mentions: per link target, its anchor texts with
     use counts (every anchor statement of a linked mention counts)."""
-    return synonyms_from_counts(A.count_target_anchors(rows, pairs), filter_on)
+    return synonyms_from_counts(A.count_target_anchors(rows, pairs), filter_on, max_group)
 
 
-def synonyms_from_counts(counts: DataFrame, filter_on: bool) -> DataFrame:
+def synonyms_from_counts(counts: DataFrame, filter_on: bool, max_group: int = 2000) -> DataFrame:
     """Synonym sets from (link, anchor, freq) counts, optionally filtered per target."""
     counts = counts.select(F.col("link").alias("target"), F.col("anchor").alias("word"), "freq")
     if filter_on:
@@ -146,7 +147,7 @@ def synonyms_from_counts(counts: DataFrame, filter_on: bool) -> DataFrame:
             .where(A.reliable("freq", "__total", "__n"))
             .drop("__total", "__n")
         )
-    return R.with_synonyms(counts).select(*SYN_COLUMNS)
+    return R.with_synonyms(counts, max_group=max_group).select(*SYN_COLUMNS)
 
 
 @dataclass
@@ -178,7 +179,7 @@ def textlinks_polysemy(textlink_dump: DataFrame, redirect_dump: DataFrame | None
 def textlinks_synonyms(textlink_dump: DataFrame, cfg: LexConfig,
                        tables: TextlinkTables | None = None) -> DataFrame:
     t = tables or textlink_tables(textlink_dump, cfg)
-    return anchor_synonyms(t.rows, t.pairs, cfg.frequency_filter)
+    return anchor_synonyms(t.rows, t.pairs, cfg.frequency_filter, cfg.max_synonym_group)
 
 
 def textlinks_both(textlink_dump: DataFrame, redirect_dump: DataFrame, cfg: LexConfig,

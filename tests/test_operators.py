@@ -28,3 +28,31 @@ def test_synonym_pairs_whatever_the_size_bound(spark, max_group):
     got = sorted(tuple(r) for r in R.synonym_pairs(m, max_group=max_group).collect())
     want = sorted((t, w, v) for (t, w), vs in _brute(ROWS).items() for v in vs)
     assert got == want
+
+
+def test_hot_target_above_the_bound_matches_the_plain_definition(spark):
+    from dataclasses import replace
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lexigraph.config import DEFAULT_CONFIG
+    from lexigraph.plans import lexicons as X
+    from tests.dumps import dump, uses
+
+    # made-up dump: one hot target named by 210 different anchors, plus small targets;
+    # with a bound of 50 words the hot set takes the salted path
+    cfg = replace(DEFAULT_CONFIG, max_synonym_group=50)
+    lines = []
+    for i in range(210):
+        lines += uses(f"hot anchor {i:04d}", "Hot", 1 + i % 3, 10 * i)
+    lines += uses("rare", "Small", 2, 100000) + uses("also rare", "Small", 1, 100010) + uses("alone", "One", 1, 100020)
+    syn = X.textlinks_synonyms(dump(spark, lines), cfg)
+    w = Window.partitionBy("target")
+    plain = syn.select("target", "word", "freq").withColumn(
+        "synonyms", F.array_remove(F.array_sort(F.collect_set("word").over(w)), F.col("word")))
+    assert syn.count() == 213
+    assert syn.exceptAll(plain).count() == 0 and plain.exceptAll(syn).count() == 0
+    sizes = {r["target"].rsplit("/", 1)[1]: r["m"] for r in
+             syn.groupBy("target").agg(F.max(F.size("synonyms")).alias("m")).collect()}
+    assert sizes == {"Hot": 209, "Small": 1, "One": 0}
