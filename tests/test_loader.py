@@ -81,3 +81,20 @@ def test_export_then_load_is_identity(spark, texts):
     lines = export_lines(triples, keep=["line_id"]).withColumnRenamed("line", "line")
     again = load_triples(lines.select("line_id", F.col("line")))
     assert sorted(map(tuple, again.collect())) == sorted(rows)
+
+
+def test_ingest_report_counts_every_line_once(spark, tmp_path):
+    from lexigraph.plans import jobs as J
+    from tests.dumps import REDIRECTS, write_folder
+    root = str(tmp_path / "dumps")
+    good = f'<{X}> <{LABEL}> "x"@xx .'
+    # made-up dumps: repeated, blank, comment and broken lines; one dump has no valid line at all
+    write_folder(spark, root,
+                 label_dump=[good, good, "", "# note", f'<{X}> <{LABEL}> "cut'],
+                 redirect_dump=[f"<{X}> <{REDIRECTS}> <{RES}Y> .", "   "],
+                 disambig_dump=["# only a comment", "garbage"],
+                 textlink_dump=[])
+    got = {r["dump"]: tuple(r)[2:] for r in J.ingest_dumps(spark, root).collect()}
+    assert got == {"label_dump": (5, 2, 1, 1, 1, 1),
+                   "redirect_dump": (2, 1, 1, 1, 0, 0),
+                   "disambig_dump": (2, 0, 0, 0, 1, 1)}
