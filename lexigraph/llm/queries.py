@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import pieces, ranking, rules, sampling, secrets
+from lexigraph.llm import mixing, pieces, ranking, rules, sampling, secrets
+from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
 MAX_LABELLED = 20_000
@@ -69,3 +70,17 @@ def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
     return rules.judge(docs.select("doc_id", "text"), trusted_ratio(spark, docs, sf_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def sized_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size in words) of each document, written once below the shared folder."""
+    path = scratch_path(spark, "sizes")
+    docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    mixed = mixing.mix(sized_documents(spark, documents(spark, sf_dir)))
+    return mixed.select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
+                        (F.col("copies") * F.col("size")).alias("taken"), "rate")
