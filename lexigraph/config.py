@@ -52,9 +52,6 @@ class LexConfig:
     anchor_predicate: str = "http://vocab.example/nif#anchorOf"
     link_predicate: str = "http://vocab.example/its#identRef"
     frequency_filter: bool = False
-    # Synonym sets with more words than this are built from salted pairs spread
-    # over many tasks instead of one window task per set.
-    max_synonym_group: int = 2000
 
     @property
     def lex_ns(self) -> str:

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 IRI_BODY = r'[^\x00-\x20<>"{}|^`\\]*+'
 IRI = "<" + IRI_BODY + ">"
 
-_PN_START = r"\p{L}\p{N}_"
+_PN_START = r"\p{L}\p{N}_:"
 _PN_CHARS = _PN_START + r"\-\u00B7\u0300-\u036F\u203F\u2040"
 BNODE = "_:[" + _PN_START + "](?:[" + _PN_CHARS + ".]*[" + _PN_CHARS + "])?"
 
-# Escapes allowed in literals.  Code points above U+10FFFF and UTF-16 surrogate
-# halves are not characters, so such escapes make the line malformed.
+# Escapes allowed in literals.  Code points above U+10FFFF and lone UTF-16 surrogate
+# halves are not characters, so such escapes make the line malformed; a high half
+# followed by a low one stands for one character.
 ECHAR = r"""\\[tbnrf"'\\]"""
-UCHAR4 = r"\\u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}"
+SURROGATES = r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
+UCHAR4 = r"\\u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}|" + SURROGATES
 UCHAR8 = r"\\U(?!0000[dD][89a-fA-F])(?:000[0-9A-Fa-f]{5}|0010[0-9A-Fa-f]{4})"
 LITERAL_BODY = (
     r'[^"\\\n\r]*+(?:(?:' + ECHAR + "|" + UCHAR4 + "|" + UCHAR8 + r')[^"\\\n\r]*+)*+'
@@ -43,7 +45,7 @@ SUBJECT_TERM = r"\A(?:" + IRI + "|" + BNODE + r")\z"
 PREDICATE_TERM = r"\A" + IRI + r"\z"
 
 # Tokens of an escaped literal body: an escape, or a run of plain text.
-UNESCAPE_TOKENS = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++"
+UNESCAPE_TOKENS = SURROGATES + r"|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++"
 
 _SIMPLE_ESCAPES = {
     "t": "\t",
@@ -59,7 +61,8 @@ _SIMPLE_ESCAPES = {
 
 def _unescape_token(tok: Column) -> Column:
     code_point = F.decode(F.unhex(F.lpad(F.substring(tok, 3, 8), 8, "0")), "UTF-32")
-    out = F.when(~tok.startswith("\\"), tok)
+    pair = F.decode(F.unhex(F.replace(tok, F.lit("\\u"), F.lit(""))), "UTF-16BE")
+    out = F.when(~tok.startswith("\\"), tok).when(F.length(tok) == 12, pair)
     out = out.when(tok.startswith("\\u") | tok.startswith("\\U"), code_point)
     for k, v in _SIMPLE_ESCAPES.items():
         out = out.when(tok == "\\" + k, F.lit(v))

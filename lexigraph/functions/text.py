@@ -48,7 +48,10 @@ def iri_label(c: Column | str) -> Column:
     """Readable label of an IRI: last path segment without query or fragment,
     form-decoded as UTF-8 (the raw segment when decoding fails), "_" to space."""
     seg = F.regexp_extract(F.substring_index(_col(c), "/", -1), r"^[^?#]*", 0)
-    return F.translate(F.coalesce(F.try_url_decode(seg), seg), "_", " ")
+    plain = F.try_url_decode(seg)
+    # Bytes that are no UTF-8 decode to the replacement character instead of failing.
+    broken = plain.contains("\ufffd") & ~seg.rlike("(?i)\ufffd|%EF%BF%BD")
+    return F.translate(F.when(plain.isNull() | broken, seg).otherwise(plain), "_", " ")
 
 
 def slug(c: Column | str) -> Column:

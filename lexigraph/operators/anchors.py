@@ -86,13 +86,9 @@ def reliable(freq: str, total: str, n: str):
 def filter_unreliable(counts: DataFrame, key: str = "anchor", member: str = "link") -> DataFrame:
     """Rows of ``counts`` (key, member, freq) whose freq reaches the floored mean
     of their key, with the key's ``total`` and ``n`` before filtering."""
-    w = Window.partitionBy(key)
-    return (
-        counts.where(F.col(member).isNotNull())
-        .withColumn("total", F.sum("freq").over(w))
-        .withColumn("n", F.count(F.lit(1)).over(w))
-        .where(reliable("freq", "total", "n"))
-    )
+    named = counts.where(F.col(member).isNotNull())
+    totals = named.groupBy(key).agg(F.sum("freq").alias("total"), F.count(F.lit(1)).alias("n"))
+    return named.join(totals, key).select(*counts.columns, "total", "n").where(reliable("freq", "total", "n"))
 
 
 def number_senses(counts: DataFrame, key: str = "anchor", member: str = "link") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import UNIT_SEP
@@ -88,13 +88,12 @@ def limit_rows(df: DataFrame, n: int, order: list[str | Column]) -> DataFrame:
 
 
 def sample_groups(triples: DataFrame, n: int, group_key: str = "group_key") -> DataFrame:
-    """All triples of the first ``n`` groups in key order.  The chosen key list
-    has at most ``n`` rows, so it is broadcast to a semi join."""
+    """All triples of the first ``n`` groups in key order.  """
     keys = triples.select(group_key).distinct().orderBy(group_key).limit(n)
-    return triples.join(F.broadcast(keys), group_key, "left_semi")
+    return triples.join(keys, group_key, "left_semi")
 
 
 def filter_group_size(df: DataFrame, key: str, lo: int, hi: int) -> DataFrame:
     """Rows of the groups whose row count lies in [lo, hi], with that ``size``."""
-    size = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return df.withColumn("size", size).where(F.col("size").between(lo, hi))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where(F.col("size").between(lo, hi))
+    return df.join(sizes, key).select(*df.columns, "size")

@@ -7,7 +7,7 @@ splits skewed partitions (popular redirect targets).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import UNIT_SEP, LexConfig
@@ -122,14 +122,16 @@ def redirect_words(edges: DataFrame, labels: DataFrame) -> DataFrame:
     with_target = src.join(tl, "target")
     # Both words of a row leave one projection, so the joins run once.
     words = with_target.select("target", F.explode(F.array("word", "target_label")).alias("word"))
-    return words.distinct()
+    # Dealt by both columns, the join below may split a popular target over several tasks.
+    return words.repartition("target", "word").distinct()
 
 
 def group_redirects(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Per target: its smallest label and the sorted set of words of its synonym set."""
     src = join_redirect_source_labels(edges, labels).select("target", "source_label")
     tl = smallest_labels(labels).select(F.col("resource").alias("target"), F.col("label").alias("target_label"))
-    grouped = src.join(tl, "target").groupBy("target").agg(
+    named = src.join(tl, "target").repartition("target", "source_label").distinct()
+    grouped = named.groupBy("target").agg(
         F.min("target_label").alias("target_label"),
         F.collect_set("source_label").alias("__src"),
     )
@@ -141,56 +143,19 @@ def group_redirects(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 # --- synonym sets --------------------------------------------------------------------
 
-def with_synonyms(members: DataFrame, group: str = "target", word: str = "word",
-                  max_group: int = 2000) -> DataFrame:
+def with_synonyms(members: DataFrame, group: str = "target", word: str = "word") -> DataFrame:
     """Add ``synonyms``: the other words of the row's group, distinct and sorted.
 
-    The output is inherently quadratic in the group size.  Groups of at most
-    ``max_group`` rows gather their word set with a window over the group's
-    partition (one shuffle).  Larger groups would put all of their quadratic
-    output into one task, so their (word, synonym) pairs come from the salted
-    self-join of :func:`synonym_pairs` and are gathered per (group, word), which
-    spreads them over many tasks.
+    Each group's sorted word list is gathered once and joined back to the members, so
+    the quadratic output is built by a plain join, which adaptive execution can split.
     """
-    sized = _sized(members, group)
-    w = Window.partitionBy(group)
-    small = sized.where(F.col("__size") <= max_group).withColumn(
-        "synonyms", F.array_remove(F.array_sort(F.collect_set(word).over(w)), F.col(word)))
-    large = sized.where(F.col("__size") > max_group)
-    lists = _salted_pairs(large, group, word, max_group).groupBy(group, word).agg(
-        F.array_sort(F.collect_list("synonym")).alias("synonyms"))
-    large = large.join(lists, [group, word], "left").withColumn(
-        "synonyms", F.coalesce(F.col("synonyms"), F.array().cast("array<string>")))
-    cols = [*members.columns, "synonyms"]
-    return small.select(*cols).unionByName(large.select(*cols))
-
-
-def _sized(members: DataFrame, group: str) -> DataFrame:
-    return members.withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(group)))
-
-
-def _salted_pairs(sized: DataFrame, group: str, word: str, max_group: int) -> DataFrame:
-    """(group, word, synonym) pairs of different words of a group, from rows that
-    carry their group's ``__size``.  A group of more than ``max_group`` rows is
-    split: the left side is salted into ``ceil(size / max_group)`` buckets and the
-    right side replicated once per bucket, so no task builds more than about
-    ``max_group * size`` pairs of one group."""
-    m = sized.select(group, word, "__size").distinct()
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(max_group))).cast("int")
-    left = m.withColumn("__salt", F.pmod(F.xxhash64(word), buckets).cast("int"))
-    right = (
-        m.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-        .select(group, F.col(word).alias("synonym"), "__salt")
-    )
-    pairs = left.select(group, word, "__salt").join(right, [group, "__salt"])
-    return pairs.where(F.col(word) != F.col("synonym")).select(group, word, "synonym")
-
+    lists = members.groupBy(group).agg(F.array_sort(F.collect_set(word)).alias("__words"))
+    return members.join(lists, group).select(
+        *members.columns, F.array_remove("__words", F.col(word)).alias("synonyms"))
 
-def synonym_pairs(members: DataFrame, group: str = "target", word: str = "word",
-                  max_group: int = 2000) -> DataFrame:
-    """Every ordered pair (word, synonym) of different words sharing a group.
 
-    A self-join on the group key, salted for groups of more than ``max_group``
-    words (see :func:`_salted_pairs`).
-    """
-    return _salted_pairs(_sized(members.select(group, word).distinct(), group), group, word, max_group)
+def synonym_pairs(members: DataFrame, group: str = "target", word: str = "word") -> DataFrame:
+    """Every ordered pair (word, synonym) of different words sharing a group."""
+    m = members.select(group, word).distinct()
+    return m.join(m.withColumnRenamed(word, "synonym"), group).where(F.col(word) != F.col("synonym")).select(
+        group, word, "synonym")

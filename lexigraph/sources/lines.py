@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root``, recursively, decompressed by its
-    suffix (.bz2, .gz): (src_file relative to root, 1-based line_no, line).
+    suffix (.bz2, .gz): (line_id, src_file relative to root, 1-based line_no, line), the
+    columns of a stored dump.  Only newlines end a line.  ``line_id`` holds the file's rank
+    by path and the line number, so it stays the same while the files do.
 
     Files are read with the splittable line reader, so a large file is read by
     many tasks and no task holds more than one split.  A line's number is its
@@ -20,7 +22,7 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
     small table of split offsets moves again.
     """
     base = urlparse(root).path.rstrip("/") + "/"
-    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("pos"),
@@ -30,32 +32,21 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
         "idx", F.row_number().over(Window.partitionBy("path", "block").orderBy("pos")))
     sizes = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    rel = F.substring_index(F.url_decode(F.col("path")), base, -1)
+    rank = F.dense_rank().over(Window.orderBy("path")).cast("bigint")
+    offsets = sizes.select("path", "block", rank.alias("file_no"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    rel = F.substring_index(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), base, -1)
+    line_no = (F.col("offset") + F.col("idx")).cast("bigint")
     return local.join(offsets, ["path", "block"]).select(
-        rel.alias("src_file"), (F.col("offset") + F.col("idx")).cast("bigint").alias("line_no"), "line")
+        (F.shiftleft("file_no", 40) + line_no).alias("line_id"), rel.alias("src_file"), line_no.alias("line_no"), "line")
 
 
-SPREAD_MAX_BYTES_CONF = "spark.lexigraph.spreadMaxBytes"
-SPREAD_MAX_BYTES = 1 << 30
+PARTITIONS_CONF = "spark.lexigraph.scanPartitions"
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread a small line table over every core before the CPU-heavy parse.
-
-    A dump stored as a few large row groups is scanned by a few tasks only.  When
-    the scan yields fewer partitions than the session's default parallelism and
-    the input is small (at most ``spark.lexigraph.spreadMaxBytes``, 1 GiB by
-    default, by the scan's size statistics), the lines are dealt round-robin onto
-    that many partitions.  A large dump passes unchanged: reshuffling it would
-    cost more than the idle cores, and the scan already splits it.
+    """Deal a line table onto ``spark.lexigraph.scanPartitions`` partitions before the
+    CPU-heavy parse, when that is set.  It helps with a dump stored as a few large row
+    groups, which only a few tasks can scan; by default lines stay where the scan has them.
     """
-    spark = lines.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    limit = int(spark.conf.get(SPREAD_MAX_BYTES_CONF, str(SPREAD_MAX_BYTES)))
-    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > limit:
-        return lines
-    return lines.repartition(target)
+    n = int(lines.sparkSession.conf.get(PARTITIONS_CONF, "0"))
+    return lines.repartition(n) if n > 0 else lines

@@ -130,11 +130,11 @@ def stream_textlinks_syn(spark: SparkSession, landing_dir: str, work_dir: str, c
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         current = counts.advance(batch, batch_id)
-        syn = X.synonyms_from_counts(current, cfg.frequency_filter, cfg.max_synonym_group)
+        syn = X.synonyms_from_counts(current, cfg.frequency_filter)
         syn.write.mode("overwrite").parquet(table)
 
     _run(target_use_deltas(lines, cfg), sink, os.path.join(work_dir, "ckpt_uses"))
-    return X.synonyms_from_counts(counts.latest(), cfg.frequency_filter, cfg.max_synonym_group)
+    return X.synonyms_from_counts(counts.latest(), cfg.frequency_filter)
 
 
 def stream_textlinks_polysem(spark: SparkSession, landing_dir: str, redirect_dump: DataFrame,

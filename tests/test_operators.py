@@ -1,10 +1,8 @@
-"""Table operators on small made-up tables, including groups far above the
-size bound of the quadratic synonym operators."""
+"""Table operators on small made-up tables, including large groups and long chains."""
 
 from __future__ import annotations
 
-import pytest
-
+from lexigraph.operators import closure as C
 from lexigraph.operators import relations as R
 
 ROWS = [("hot", f"w{i:03d}") for i in range(50)] + [("g1", "a"), ("g1", "b"), ("g2", "solo"),
@@ -15,24 +13,20 @@ def _brute(rows):
     return {(t, w): sorted(v for u, v in rows if u == t and v != w) for t, w in rows}
 
 
-@pytest.mark.parametrize("max_group", [2000, 7, 1])
-def test_synonym_lists_whatever_the_size_bound(spark, max_group):
+def test_synonym_lists(spark):
     m = spark.createDataFrame(ROWS, "target string, word string")
-    got = {(r["target"], r["word"]): r["synonyms"] for r in R.with_synonyms(m, max_group=max_group).collect()}
+    got = {(r["target"], r["word"]): r["synonyms"] for r in R.with_synonyms(m).collect()}
     assert got == _brute(ROWS)
 
 
-@pytest.mark.parametrize("max_group", [2000, 7, 1])
-def test_synonym_pairs_whatever_the_size_bound(spark, max_group):
+def test_synonym_pairs(spark):
     m = spark.createDataFrame(ROWS + ROWS[:3], "target string, word string")
-    got = sorted(tuple(r) for r in R.synonym_pairs(m, max_group=max_group).collect())
+    got = sorted(tuple(r) for r in R.synonym_pairs(m).collect())
     want = sorted((t, w, v) for (t, w), vs in _brute(ROWS).items() for v in vs)
     assert got == want
 
 
-def test_hot_target_above_the_bound_matches_the_plain_definition(spark):
-    from dataclasses import replace
-
+def test_hot_target_matches_the_plain_definition(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -40,9 +34,8 @@ def test_hot_target_above_the_bound_matches_the_plain_definition(spark):
     from lexigraph.plans import lexicons as X
     from tests.dumps import dump, uses
 
-    # made-up dump: one hot target named by 210 different anchors, plus small targets;
-    # with a bound of 50 words the hot set takes the salted path
-    cfg = replace(DEFAULT_CONFIG, max_synonym_group=50)
+    # made-up dump: one hot target named by 210 different anchors, plus small targets
+    cfg = DEFAULT_CONFIG
     lines = []
     for i in range(210):
         lines += uses(f"hot anchor {i:04d}", "Hot", 1 + i % 3, 10 * i)
@@ -56,3 +49,22 @@ def test_hot_target_above_the_bound_matches_the_plain_definition(spark):
     sizes = {r["target"].rsplit("/", 1)[1]: r["m"] for r in
              syn.groupBy("target").agg(F.max(F.size("synonyms")).alias("m")).collect()}
     assert sizes == {"Hot": 209, "Small": 1, "One": 0}
+
+
+def test_long_redirect_chain_and_cycle_behind_it(spark):
+    # a chain of 1,500 redirects, a branch into a cycle, a self redirect
+    rows = [(f"n{i}", f"n{i + 1}") for i in range(1500)] + [("x", "n1499"), ("x", "c1"), ("c1", "c2"), ("c2", "c1"), ("s", "s")]
+    got = {r["source"]: tuple(r)[1:] for r in C.redirect_closure(spark.createDataFrame(rows, "source string, target string")).collect()}
+    assert all(got[f"n{i}"] == ("n1500", 1500 - i, False) for i in range(1500))
+    assert got["x"] == ("n1500", 2, True) and got["c1"] == got["c2"] == (None, None, True) and "s" not in got
+
+
+def test_long_cluster_of_linked_words(spark):
+    rows = [(f"w{i:04d}", f"t{i + k}") for i in range(1500) for k in (0, 1)] + [("a", "own"), ("a", "own")]
+    got = {tuple(r) for r in C.connected_components(spark.createDataFrame(rows, "word string, target string")).collect()}
+    assert got == {(f"w{i:04d}", "w0000", 1500) for i in range(1500)} | {("a", "a", 1)}
+
+
+def test_components_of_numbers(spark):
+    edges = spark.createDataFrame([(5, 3), (3, 9), (7, 7), (8, 6), (6, 8), (None, 1)], "a long, b long")
+    assert {tuple(r) for r in C.components(edges).collect()} == {(5, 3), (3, 3), (9, 3), (7, 7), (8, 6), (6, 6)}

@@ -54,12 +54,12 @@ def test_prefilter_is_pushed_into_the_scan(spark, sf0001):
     assert "StringContains(line," in plan
 
 
-def test_large_inputs_are_not_reshuffled(spark, sf0001):
-    from lexigraph.sources.lines import SPREAD_MAX_BYTES_CONF, spread
+def test_lines_are_reshuffled_only_on_request(spark, sf0001):
+    from lexigraph.sources.lines import PARTITIONS_CONF, spread
     raw = spark.read.parquet(f"{sf0001}/textlink_dump.parquet")
-    assert spread(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    spark.conf.set(SPREAD_MAX_BYTES_CONF, "1")
+    assert "RoundRobinPartitioning" not in _plan(spread(raw))
+    spark.conf.set(PARTITIONS_CONF, "5")
     try:
-        assert "RoundRobinPartitioning" not in _plan(spread(raw))
+        assert spread(raw).rdd.getNumPartitions() == 5
     finally:
-        spark.conf.unset(SPREAD_MAX_BYTES_CONF)
+        spark.conf.unset(PARTITIONS_CONF)
