@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import mixing, pieces, ranking, rules, sampling, secrets
+from lexigraph.llm import mixing, neighbours, pieces, ranking, rules, sampling, secrets
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -84,3 +84,9 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed = mixing.mix(sized_documents(spark, documents(spark, sf_dir)))
     return mixed.select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
                         (F.col("copies") * F.col("size")).alias("taken"), "rate")
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings; one vector of each group is kept."""
+    found = neighbours.near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
