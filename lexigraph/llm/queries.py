@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import mixing, neighbours, pieces, ranking, rules, sampling, secrets
+from lexigraph.llm import mixing, neighbours, pieces, ranking, rules, sampling, secrets, similar_texts
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -90,3 +90,8 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings; one vector of each group is kept."""
     found = neighbours.near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similar_texts.similar_groups(documents(spark, sf_dir))

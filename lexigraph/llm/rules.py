@@ -95,5 +95,9 @@ def judge(docs: DataFrame, ratio: NgramRatio, text: str = "text", least: float =
                  / F.greatest(F.size("_hashes") + F.size("_pairs"), F.lit(1)),
     })
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least))
-            .drop("_parts", "_words", "_sorted", "_hashes", "_pairs", "_fours", "_windows", "_lines"))
+    made = ["_parts", "_words", "_sorted", "_hashes", "_pairs", "_fours", "_windows", "_lines"]
+    final = (judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least))
+             .drop(*made))
+    # A filter on a generator's output stays above it.  Pushed further down, it would repeat the
+    # whole computation for every column that it draws on.
+    return final.select(F.inline(F.array(F.struct(*final.columns))))
