@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import mixing, neighbours, pieces, ranking, rules, sampling, secrets, similar_texts
+from lexigraph.llm import mixing, neighbours, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -95,3 +95,9 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return similar_texts.similar_groups(documents(spark, sf_dir))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when 400-byte strings that occur twice are removed."""
+    found = repeats.remove_repeats(documents(spark, sf_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
