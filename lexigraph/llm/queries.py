@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import mixing, neighbours, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
+from lexigraph.llm import katz, mixing, neighbours, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -101,3 +101,10 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when 400-byte strings that occur twice are removed."""
     found = repeats.remove_repeats(documents(spark, sf_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    found = katz.score_documents(documents(spark, sf_dir), ~held_out)
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
