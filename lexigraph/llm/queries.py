@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import katz, mixing, neighbours, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
+from lexigraph.llm import katz, mixing, neighbours, passages, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -108,3 +108,8 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     found = katz.score_documents(documents(spark, sf_dir), ~held_out)
     return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def passages_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that documents share with an earlier one, small edits allowed."""
+    return passages.shared_passages(documents(spark, sf_dir))
