@@ -30,7 +30,7 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 OUTSIDE, BEGIN, INSIDE = range(3)
 WINDOW = 9
-N_FEATURES = 26
+N_FEATURES = 24
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def _word_features(scan: _Scan) -> np.ndarray:
     odd = (data < 48) & (data > 32)
     text = np.repeat(np.arange(len(scan.block)), np.diff(words.first))
     length, digits, uppers, lowers = words.end - words.start, count(digit), count(upper), count(lower)
-    hexes = digits + count((data >= 97) & (data <= 102))
+    hexes = digits + count(((data | 32) >= 97) & ((data | 32) <= 102))
     named = np.zeros(n, bool)
     named[np.searchsorted(words.start, np.array(scan.names, np.int64), "right") - 1] = True
     marks = count(mark) > 0
@@ -116,7 +116,7 @@ def _word_features(scan: _Scan) -> np.ndarray:
     x = np.zeros((n, N_FEATURES), np.float32)
     columns = [
         np.ones(n), length >= 12, length >= 20, length >= 32, digits > 0, digits >= 0.2 * length, mixed,
-        mixed & (hexes >= length - 3), mixed & (lowers == 0), mixed & (lowers > 0) & (uppers > 0),
+        mixed & (hexes >= length - 3),
         digits + uppers + lowers + count(odd) < length, marks, named, length <= 2,
         _shift(named, -1, text), _shift(named, -2, text), _shift(marks, -1, text), _shift(marks, 1, text),
         _shift(mixed, 1, text), _shift(mixed, 2, text), _shift(mixed, -1, text),
