@@ -228,7 +228,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     path = scratch_path(spark, "anchors")
     rows.select("id", "text").mapInArrow(partial(_anchor_rows, length=length), "key long, id long, at long, low int, high int").write.parquet(path)
     found = spark.read.parquet(path).distinct()
-    again = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # As a table of its own, the join with it may be split where one gram is very common.
+    path = scratch_path(spark, "repeated-grams")
+    found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").write.parquet(path)
+    again = spark.read.parquet(path)
     asked = found.join(again, "key").groupBy("id").agg(F.collect_list(F.struct("at", "low", "high", "key")).alias("asked"))
     runs = (rows.select("id", "text").join(asked, "id").dropDuplicates(["id"])
             .mapInArrow(partial(_suffix_runs, length=length, parts=parts), RUN_SCHEMA))
