@@ -9,6 +9,9 @@ A hub stores its sets in a prefix tree, kept as the sorted list of sets with the
 shares with the one before.  A probe walks the tree once: overlap counted on a shared prefix is
 reused, and a subtree is left as soon as what remains cannot reach the overlap needed.  Since only
 groups are asked for, sets already known to be connected are not compared again.
+
+Most sets of a hub share a passage and no more.  A hub therefore joins the leading quarters of its
+sets first, which bounds every overlap, and asks for whole sets only where a link is still possible.
 """
 
 from __future__ import annotations
@@ -60,20 +63,21 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [(len(s), set_id(s)) for s in shingle_sets(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s[0] for s in sets], pa.int64()),
-                                          pa.array([s[1] if s[0] else None for s in sets], pa.int64())],
-                                         names=["id", "n", "set"])
+    """Size and number of each set; the first row of a batch also lists the shingles that are frequent in it.
 
-
-def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least one in 500 texts of a batch holds, and at least five."""
+    Frequent are those that at least one in 500 texts of the batch holds, and at least five.
+    """
     for batch in batches:
         sets = list(shingle_sets(batch["text"]))
         gram, count = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         keep = count >= max(5, len(sets) // 500)
-        yield pa.RecordBatch.from_arrays([pa.array(gram[keep].view(np.int64)), pa.array(count[keep], pa.int64())], names=["gram", "n"])
+        often = pa.StructArray.from_arrays([pa.array(gram[keep].view(np.int64)), pa.array(count[keep], pa.int64())], names=["gram", "n"])
+        cuts = np.full(len(sets) + 1, len(often), np.int32)
+        cuts[0] = 0
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(x) for x in sets], pa.int64()),
+                                          pa.array([set_id(x) if len(x) else None for x in sets], pa.int64()),
+                                          pa.ListArray.from_arrays(pa.array(cuts), often)],
+                                         names=["id", "n", "set", "often"])
 
 
 def in_order(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -83,61 +87,83 @@ def in_order(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate((grams[~late] >> np.uint64(1), grams[late] >> np.uint64(1) | np.uint64(1 << 63)))
 
 
+def leading(ordered: np.ndarray) -> np.ndarray:
+    """The part of an ordered set that shares a shingle with the same part of every set it links with."""
+    return ordered[:len(ordered) - -(-PART * len(ordered) // WHOLE) + 1]
+
+
 def _postings(batches: Iterator[pa.RecordBatch], common: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """The leading shingles of all sets with set and size, packed by the part that a shingle belongs to."""
+    """The leading shingles of all sets, by the part that a shingle belongs to: sets, sizes, shingles of each, shingles.
+
+    Within a part 32 bits name a shingle: two that share them only make a hub larger.
+    """
     for batch in batches:
-        found = []
-        for grams in shingle_sets(batch["text"]):
-            n = len(grams)
-            if n:
-                lead = in_order(grams, common)[:n - -(-PART * n // WHOLE) + 1]
-                row = np.empty((len(lead), 3), np.int64)
-                row[:, 0], row[:, 1], row[:, 2] = lead.view(np.int64), set_id(grams), n
-                found.append(row)
-        if not found:
+        grams, owners, sizes = [], [], []
+        for found in shingle_sets(batch["text"]):
+            if len(found):
+                grams.append(leading(in_order(found, common)))
+                owners.append(set_id(found))
+                sizes.append(len(found))
+        if not grams:
             continue
-        rows = np.concatenate(found)
-        part = (mix(rows[:, 0].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        which = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        spread = mix(np.concatenate(grams))
+        part = (spread >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        packed = [np.concatenate((rows[order[a:b], :2].ravel(), rows[order[a:b], 2])).tobytes() for a, b in zip(cuts, cuts[1:])]
+        owners, sizes = np.array(owners, np.int64), np.array(sizes, np.int32)
+        packed = []
+        for a, b in zip(cuts, cuts[1:]):
+            own, count = np.unique(which[order[a:b]], return_counts=True)
+            packed.append(np.int32(len(own)).tobytes() + owners[own].tobytes() + sizes[own].tobytes()
+                          + count.astype(np.int32).tobytes() + spread[order[a:b]].astype(np.uint32).tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts), pa.int32()), pa.array(packed, pa.binary())], names=["part", "packed"])
 
 
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle, set and set size of each posting."""
+    k = int(np.frombuffer(packed, np.int32, 1)[0])
+    owner = np.frombuffer(packed, np.int64, k, 4)
+    size, count = np.frombuffer(packed, np.int32, 2 * k, 4 + 8 * k).reshape(2, k)
+    return np.frombuffer(packed, np.uint32, offset=4 + 16 * k), np.repeat(owner, count), np.repeat(size, count)
+
+
 def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hub, set) for the sets posted under one shingle; a gap in size that no link can bridge starts a new hub."""
-    found = []
-    for batch in batches:
-        for packed in batch["packed"].to_pylist():
-            flat = np.frombuffer(packed, np.int64)
-            k = len(flat) // 3
-            found.append(np.column_stack((flat[:2 * k].reshape(k, 2), flat[2 * k:])))
+    found = [_unpack(packed) for batch in batches for packed in batch["packed"].to_pylist()]
     if not found:
         return
-    rows = np.concatenate(found)
+    gram, owner, size = map(np.concatenate, zip(*found, strict=True))
     found.clear()
-    gram, owner, size = rows[np.lexsort((rows[:, 1], rows[:, 2], rows[:, 0]))].T
+    order = np.lexsort((owner, size, gram))
+    gram, owner, size = gram[order], owner[order], size[order]
     new = np.ones(len(gram), bool)
-    new[1:] = (gram[1:] != gram[:-1]) | (PART * size[1:] > WHOLE * size[:-1])
+    new[1:] = (gram[1:] != gram[:-1]) | (PART * size[1:].astype(np.int64) > WHOLE * size[:-1].astype(np.int64))
     start = np.flatnonzero(new)
     hub = np.repeat(owner[start], np.diff(np.append(start, len(gram))))
     pairs = np.unique(np.column_stack((hub, owner))[hub != owner], axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["hub", "set"])
 
 
-def _ordered_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _ordered_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray, lead: bool) -> Iterator[pa.RecordBatch]:
+    """Each set in the global order, whole or its leading part only, with the size of the whole."""
     for batch in batches:
+        sets = [in_order(s, common) for s in shingle_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays(
-            [batch["set"], pa.array([in_order(s, common).tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
-            names=["set", "grams"])
+            [batch["set"], pa.array([len(s) for s in sets], pa.int32()),
+             pa.array([(leading(s) if lead else s).tobytes() for s in sets], pa.binary())], names=["set", "n", "grams"])
 
 
 class PrefixTree:
-    """Ordered sets in a tree: the sorted sets and the length of the prefix each shares with the one before."""
+    """Ordered sets in a tree: the sorted sets and the length of the prefix each shares with the one before.
+
+    A set may be given by its leading part and its size; overlaps are then upper bounds.
+    """
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
+    def __init__(self, sets: list[np.ndarray], sizes: list[int] | None = None) -> None:
         self.places = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
         self.sets = [sets[i] for i in self.places]
+        self.sizes = [len(s) for s in self.sets] if sizes is None else [sizes[i] for i in self.places]
         self.shared = [0]
         for a, b in zip(self.sets, self.sets[1:]):
             k = min(len(a), len(b))
@@ -145,38 +171,51 @@ class PrefixTree:
             self.shared.append(int(apart[0]) if len(apart) else k)
         self.longest = max(map(len, sets), default=0)
 
-    def similar(self, probe: np.ndarray, skip) -> Iterator[int]:
-        """Places of the sets that link with the probe; ``skip(place)`` leaves a set out, asked as late as possible."""
+    def similar(self, probe: np.ndarray, skip, size: int | None = None) -> Iterator[int]:
+        """Places of the sets that link with the probe, or may link as far as the leading parts tell.
+
+        ``skip(place)`` leaves a set out, asked as late as possible.
+        """
+        size = len(probe) if size is None else size
+        # Shingles that the largest linking set may have besides the probe's, and the probe besides the smallest one's.
+        largest, smallest = WHOLE * size // PART, -(-PART * size // WHOLE)
+        most_extra, most_missing = largest - needed(largest, size), size - needed(smallest, size)
         overlap, known = np.zeros(self.longest + 1, np.int64), 0
         dead = self.longest + 1  # while a set shares this much with the one before, its subtree is pruned
-        for place, found, shared in zip(self.places, self.sets, self.shared, strict=True):
+        for place, found, n, shared in zip(self.places, self.sets, self.sizes, self.shared, strict=True):
             known = min(known, shared)
             if shared >= dead:
                 continue
             dead = self.longest + 1
-            n, need = len(found), needed(len(found), len(probe))
-            if need > min(n, len(probe)) or skip(place):
+            need = needed(n, size)
+            if need > min(n, size) or skip(place):
                 continue
-            while known < n:
+            # Beyond the end of a leading part nothing is known of the other set.
+            end = len(found) if len(probe) == size else int(np.searchsorted(found, probe[-1], "right"))
+            while known < end:
                 # A chunk long enough to hold more misses than a link may have.
-                stop = min(n, known + n - need + 8)
+                stop = min(end, known + n - need + 8)
                 part = found[known:stop]
-                hit = probe[np.minimum(np.searchsorted(probe, part), len(probe) - 1)] == part
+                at = np.searchsorted(probe, part)
+                hit = probe[np.minimum(at, len(probe) - 1)] == part
                 overlap[known + 1:stop + 1] = overlap[known] + np.cumsum(hit)
                 known = stop
-                if overlap[known] + min(n - known, len(probe) - overlap[known]) < need:
+                extra, missing = known - overlap[known], at[-1] + hit[-1] - overlap[known]
+                if extra > most_extra or missing > most_missing:
+                    dead = known
+                if extra > n - need or missing > size - need:
                     break
-            if known == n and overlap[n] >= need:
-                yield place
-            elif known < n and overlap[known] + len(probe) - overlap[known] < need:
-                dead = known
+            else:
+                seen = len(probe) if len(found) == n else int(np.searchsorted(probe, found[-1], "right"))
+                if end - overlap[end] <= n - need and seen - overlap[end] <= size - need:
+                    yield place
 
 
-def _join(rows: pa.Table) -> pa.Table:
-    """Links that connect all similar sets of a pair of blocks of one hub."""
-    ids, side = rows["set"].to_pylist(), rows["side"].to_pylist()
+def _links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+    """Row pairs that connect all sets that link, or may link, of a pair of blocks of one hub."""
+    side, sizes = rows["side"].to_pylist(), rows["n"].to_pylist()
     sets = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
-    root = list(range(len(ids)))
+    root = list(range(len(sets)))
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -184,14 +223,25 @@ def _join(rows: pa.Table) -> pa.Table:
         return i
 
     one_block = len(set(side)) < 2
-    stored = [i for i in range(len(ids)) if one_block or side[i] == 1]
-    tree, links = PrefixTree([sets[i] for i in stored]), []
-    for i in range(len(ids)):
+    stored = [i for i in range(len(sets)) if one_block or side[i] == 1]
+    tree = PrefixTree([sets[i] for i in stored], [sizes[i] for i in stored])
+    for i in range(len(sets)):
         if one_block or side[i] == 0:
-            for place in tree.similar(sets[i], lambda p, i=i: top(stored[p]) == top(i)):
+            for place in tree.similar(sets[i], lambda p, i=i: top(stored[p]) == top(i), sizes[i]):
                 root[top(stored[place])] = top(i)
-                links.append((ids[i], ids[stored[place]]))
-    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+                yield i, stored[place]
+
+
+def _promising(rows: pa.Table) -> pa.Table:
+    """The sets of a pair of blocks that may link with another one of it."""
+    linked = sorted({i for pair in _links(rows) for i in pair})
+    return rows.select(["set", "hub", "low", "high", "side"]).take(pa.array(linked, pa.int64()))
+
+
+def _join(rows: pa.Table) -> pa.Table:
+    """Links that connect all similar sets of a pair of blocks of one hub."""
+    ids, links = rows["set"].to_pylist(), list(_links(rows))
+    return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,9 +253,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     path = scratch_path(spark, "shingle-sets")
-    rows.mapInArrow(_signatures, "id long, n long, set long").write.parquet(path)
+    rows.mapInArrow(_signatures, "id long, n long, set long, often array<struct<gram: long, n: long>>").write.parquet(path)
     signed = spark.read.parquet(path)
-    often = (rows.select("text").mapInArrow(_often, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    often = (signed.select(F.inline("often")).groupBy("gram").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "gram").limit(MAX_COMMON).select("gram").toPandas())
     common = np.sort(often["gram"].to_numpy(np.int64).view(np.uint64))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -224,10 +274,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                       (F.col("own") > F.col("other")).cast("int").alias("side"))
               )
     first = signed.where("set is not null").groupBy("set").agg(F.min("id").alias("id"))
-    asked = members.select("set").distinct().join(first, "set")
-    sets = rows.join(asked, "id").dropDuplicates(["id"]).select("set", "text").mapInArrow(
-        partial(_ordered_sets, common=common), "set long, grams binary")
-    links = placed.join(sets, "set").groupBy("hub", "low", "high").applyInArrow(lambda t: _join(t), "a long, b long")
+
+    def with_sets(places: DataFrame, lead: bool) -> DataFrame:
+        asked = places.select("set").distinct().join(first, "set")
+        sets = rows.join(asked, "id").dropDuplicates(["id"]).select("set", "text").mapInArrow(
+            partial(_ordered_sets, common=common, lead=lead), "set long, n int, grams binary")
+        return places.join(sets, "set").groupBy("hub", "low", "high")
+
+    path = scratch_path(spark, "promising")
+    with_sets(placed, lead=True).applyInArrow(
+        lambda t: _promising(t), "set long, hub long, low int, high int, side int").write.parquet(path)
+    links = with_sets(spark.read.parquet(path), lead=False).applyInArrow(lambda t: _join(t), "a long, b long")
     groups = components(links).join(first.withColumnRenamed("set", "node"), "node")
     least = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     named = groups.join(least, "component").select(F.col("node").alias("set"), "component_id")

@@ -99,6 +99,18 @@ def test_prefix_tree_finds_all_similar_sets():
         assert set(tree.similar(s, lambda place: False)) == want
 
 
+def test_leading_parts_lose_no_similar_set():
+    draw = np.random.default_rng(2)
+    base = np.unique(draw.integers(0, 1 << 40, 90)).astype(np.uint64)
+    sets = [np.sort(draw.choice(base, draw.integers(1, len(base)), replace=False)) for _ in range(200)]
+    parts = similar_texts.PrefixTree([similar_texts.leading(s) for s in sets], [len(s) for s in sets])
+    for s in sets:
+        want = {i for i, t in enumerate(sets) if 4 * len(np.intersect1d(s, t)) >= 3 * len(np.union1d(s, t))}
+        found = set(parts.similar(similar_texts.leading(s), lambda place: False, len(s)))
+        assert want <= found
+        assert len(found) < len(sets)
+
+
 def test_large_hub_is_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "HUB_ROWS", 4)
     base = [f"w{i}" for i in range(60)]
