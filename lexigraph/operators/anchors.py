@@ -41,6 +41,13 @@ def pair_mentions(rows: DataFrame) -> DataFrame:
     )
 
 
+def gather_mentions(rows: DataFrame) -> DataFrame:
+    """One row per mention as in :func:`pair_mentions`, with the list of all its anchor texts."""
+    return rows.groupBy("mention").agg(
+        F.min("anchor").alias("anchor"), F.min("link").alias("link"), F.collect_list("anchor").alias("anchors")
+    )
+
+
 def pair_mention_anchors(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each anchor statement of a mention with the mention's link (repeats kept);
     a mention without anchors gives one row with NULL anchor.
@@ -77,6 +84,16 @@ def count_target_anchors(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def count_listed_anchors(mentions: DataFrame) -> DataFrame:
+    """The counts of :func:`count_target_anchors` from gathered mentions, without a join."""
+    return (
+        mentions.where(F.col("link").isNotNull())
+        .select("link", F.explode("anchors").alias("anchor"))
+        .groupBy("link", "anchor")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+
+
 def reliable(freq: str, total: str, n: str):
     """Frequency filter: keep a member reaching the floored mean of its group,
     or every member when the group total is not positive."""

@@ -29,7 +29,7 @@ def lexicon_triples(dumps: X.Dumps, cfg: LexConfig, work_dir: str | None = None)
     Labels alone give the label lexicon; redirects or disambiguations need the
     labels too; text links need the redirects (without them nothing is built
     from text links and a warning is logged).  With ``work_dir`` (a folder on
-    shared storage) the parsed labels and the mention tables are written there
+    shared storage) the parsed labels and the gathered mentions are written there
     once and every lexicon reads them, instead of each parsing the dumps again.
     """
     def keep(df: DataFrame, name: str) -> DataFrame:
@@ -48,13 +48,12 @@ def lexicon_triples(dumps: X.Dumps, cfg: LexConfig, work_dir: str | None = None)
         if dumps.redirects is None:
             log.warning("text links given without redirects: no text-link lexicon is built")
         else:
-            t = X.textlink_tables(dumps.textlinks, cfg)
-            if work_dir:
-                rows = keep(t.rows, "mention_rows")
-                t = X.TextlinkTables(rows=rows, pairs=keep(A.pair_mentions(rows), "mention_pairs"))
+            mentions = keep(A.gather_mentions(A.mention_rows(dumps.textlinks, cfg)), "mentions")
+            edges = R.redirects_of(dumps.redirects)
             out["textlinks_polysem"] = O.emit_polysemy(
-                X.textlinks_polysemy(None, dumps.redirects, cfg, t), cfg)
-            out["textlinks_syn"] = O.emit_synsets(X.textlinks_synonyms(None, cfg, t), cfg)
+                X.anchor_polysemy(mentions, edges, cfg.frequency_filter), cfg)
+            out["textlinks_syn"] = O.emit_synsets(
+                X.synonyms_from_counts(A.count_listed_anchors(mentions), cfg.frequency_filter), cfg)
     return out
 
 

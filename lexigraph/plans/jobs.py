@@ -19,6 +19,7 @@ from ..functions.text import entry_iri, form_iri, headword, jtrim, qualifier, se
 from ..operators import anchors as A
 from ..operators import graph as G
 from ..operators import lines as L
+from ..operators import linking as K
 from ..operators import ontolex as O
 from ..operators import relations as R
 from ..session import output_root, scratch_path
@@ -340,21 +341,18 @@ def textlinks_lexicon(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAU
                       write: bool = True) -> DataFrame:
     """Both text-link lexicons from one parse and one grouping of the mentions.
 
-    The parsed mention rows and their pairing are written once to the shared
-    folder and both lexicons read that copy.
+    The grouped mentions are written once to the shared folder; both lexicons read that
+    copy, and the RDF outputs read the finished lexicons.
     """
-    tables = _tl(spark, data_dir, cfg)
+    mentions = A.gather_mentions(A.mention_rows(_textlinks(spark, data_dir), cfg))
     if write:
-        rows = sinks.materialize(tables.rows, _table(spark, "_mention_rows"))
-        tables = X.TextlinkTables(rows=rows, pairs=A.pair_mentions(rows))
-        tables = X.TextlinkTables(
-            rows=rows, pairs=sinks.materialize(tables.pairs, _table(spark, "_mention_pairs")))
-    both = X.textlinks_both(_textlinks(spark, data_dir), _redirects(spark, data_dir), cfg, tables)
+        mentions = sinks.materialize(mentions, _table(spark, "mentions"))
+    both = X.textlinks_both(mentions, _redirects(spark, data_dir), cfg)
     if write:
         both = sinks.materialize(both, _table(spark, "textlinks_lexicon"))
         poly = both.where(F.col("output") == "polysem").select(*X.POLYSEM_COLUMNS)
         _write_rdf(spark, O.emit_polysemy(poly, cfg), "textlinks_polysem")
-        syn = X.textlinks_synonyms(None, cfg, tables)
+        syn = R.with_synonyms(both.where(F.col("output") == "syn").select("target", "word", "freq"))
         _write_rdf(spark, O.emit_synsets(syn, cfg), "textlinks_syn")
     return both
 
@@ -455,6 +453,20 @@ def polysemy_histogram(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFA
     return f(textlinks_polysem(spark, data_dir, cfg.with_filter(False), write=False))
 
 
+def anchor_link_probability(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per surface form, the share of its occurrences in article text that are links.
+
+    The forms are written once, since both the search in the texts and the result read them.
+    """
+    forms = sinks.materialize(K.linked_forms(mention_pairs(spark, data_dir, cfg)), _table(spark, "linked_forms"))
+    return K.link_probability(forms, spark.read.parquet(os.path.join(data_dir, "article_text.parquet")))
+
+
+def linking_accuracy(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How well each anchor's links on other pages predict those of a page."""
+    return K.linking_accuracy(mention_pairs(spark, data_dir, cfg), R.redirects_of(_redirects(spark, data_dir)))
+
+
 def redirect_chains(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     from ..operators.analytics import redirect_chains as f
     return f(R.redirects_of(_redirects(spark, data_dir)))

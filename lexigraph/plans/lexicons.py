@@ -181,13 +181,10 @@ def textlinks_synonyms(textlink_dump: DataFrame, cfg: LexConfig,
     return anchor_synonyms(t.rows, t.pairs, cfg.frequency_filter)
 
 
-def textlinks_both(textlink_dump: DataFrame, redirect_dump: DataFrame, cfg: LexConfig,
-                   tables: TextlinkTables | None = None) -> DataFrame:
-    """Both text-link lexicons in one table (``output`` = polysem or syn), from one
-    parse and one grouping of the mentions."""
-    t = tables or textlink_tables(textlink_dump, cfg)
-    poly = textlinks_polysemy(textlink_dump, redirect_dump, cfg, t)
-    syn = textlinks_synonyms(textlink_dump, cfg, t)
+def textlinks_both(mentions: DataFrame, redirect_dump: DataFrame, cfg: LexConfig) -> DataFrame:
+    """Both text-link lexicons in one table (``output`` = polysem or syn) from gathered mentions."""
+    poly = anchor_polysemy(mentions, R.redirects_of(redirect_dump), cfg.frequency_filter)
+    syn = synonyms_from_counts(A.count_listed_anchors(mentions), cfg.frequency_filter)
     return poly.select(F.lit("polysem").alias("output"), *POLYSEM_COLUMNS).unionByName(
         syn.select(
             F.lit("syn").alias("output"), "word", F.lit(1).cast("bigint").alias("sense_no"),
