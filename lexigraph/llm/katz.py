@@ -1,20 +1,23 @@
 """Language-model scores of texts by Katz backoff.
 
 A text is its lower-case words and one end mark, which also stands before the first word.
-Words with a share of at least 1 in 2^18 form the vocabulary; all others belong to one rare
-class and are weighed inside it by their own counts.  Counts of neighbouring pairs are
-discounted by Good-Turing, and what the discount frees goes to unseen pairs in proportion to
-the single-word probabilities, normalised exactly.
-
-The shares bound the vocabulary and the stored pairs, so every task can hold them.  Counts of
-rare words grow with the corpus: they stay in partitions, and texts send their rare words there.
+Counts of neighbouring pairs are discounted by Good-Turing, and what the discount frees goes to
+unseen pairs in proportion to the single-word probabilities, normalised exactly.  Every word and
+every pair of the learnt texts counts, however rare.
+
+The counts grow with the corpus, so no task holds all of them.  Texts are packed into chunks.  A
+chunk sends each of its different words and pairs once to the part that adds up that range of
+hashes, and gets the totals back in the order it sent them; a very common pair costs one entry
+per chunk.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lexigraph.llm.words import blocks, find_words, hash_words, mix
 from lexigraph.session import scratch_path
 
-#: Words with at least this share of all tokens are in the vocabulary; there are at most 1 / share.
-WORD_SHARE = 2.0 ** -18
-#: Pairs with at least this share of all tokens are stored.
-PAIR_SHARE = 2.0 ** -20
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
+#: A chunk is closed when it has this many tokens.
+CHUNK_TOKENS = 1 << 20
 END = np.uint64(0x5EED5EED5EED5EED)
+#: What chunks ask for: counts of words, counts of pairs, and sums over the pairs that a word begins.
+WORDS, PAIRS, FOLLOWERS = range(3)
+
+CHUNK_SCHEMA = "chunk string, ids array<long>, learn array<boolean>, lengths binary, words binary, tokens binary"
+SLICE_SCHEMA = "kind int, part int, chunk string, keys binary, sums binary"
+TOTAL_SCHEMA = "kind int, part int, chunk string, totals binary, types array<long>"
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -39,61 +46,141 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield block.first, np.insert(hash_words(block, words), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _counted(values: list[np.ndarray], least: float = 0) -> tuple[np.ndarray, np.ndarray]:
-    value, count = np.unique(np.concatenate(values or [np.zeros(0, np.uint64)]), return_counts=True)
-    keep = count >= least
-    return value[keep].view(np.int64), count[keep]
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with bytes of equal weight side by side."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with the share in question within one batch; a word with that share overall has it in some batch."""
-    for batch in batches:
-        found = [t for _, t, _ in tokens(batch["text"])]
-        word, count = _counted(found, WORD_SHARE * sum(map(len, found)))
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count, pa.int64())], names=["word", "n"])
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    if not size:
+        return np.zeros(0, np.int64)
+    raw = np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
 
 
-def classes(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Place of each word in the vocabulary; its length stands for the rare class."""
-    at = np.searchsorted(vocabulary, words)
-    return np.where(vocabulary[np.minimum(at, len(vocabulary) - 1)] == words, at, len(vocabulary)) if len(vocabulary) else at
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _pairs(found: np.ndarray, first: np.ndarray, size: int, end: int) -> np.ndarray:
-    """Class of the word before and of the word itself, as one number per token."""
-    before = np.empty_like(found)
-    before[1:] = found[:-1]
-    before[first[:-1]] = end
-    return before * (size + 1) + found
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed).view(np.uint64), dtype=np.uint64)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    end = int(classes(np.array([END]), vocabulary)[0])
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pair, count = _counted([_pairs(classes(t, vocabulary), first, len(vocabulary), end).astype(np.uint64)
-                                for _, t, first in tokens(batch["text"])])
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count, pa.int64())], names=["pair", "n"])
-
+        found, lengths, begin, size = [], [], 0, 0
+        for at, block, first in tokens(batch["text"]):
+            found.append(block)
+            lengths.append(np.diff(first))
+            size, end = size + len(block), at + len(first) - 1
+            if size >= CHUNK_TOKENS or end == len(batch):
+                words, place = np.unique(np.concatenate(found), return_inverse=True)
+                row = (uuid4().hex, batch["id"][begin:end].to_pylist(), batch["learn"][begin:end].to_pylist(),
+                       pack(np.concatenate(lengths)), _pack_sorted(words), pack(place))
+                types = (pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)],
+                                                 names=["chunk", "ids", "learn", "lengths", "words", "tokens"])
+                found, lengths, begin, size = [], [], end, 0
+
+
+@dataclass
+class _Chunk:
+    """The different words and pairs of some texts, and which of them each token is."""
+
+    name: str
+    ids: list[int | None]
+    learn: np.ndarray
+    text: np.ndarray  # of each token
+    words: np.ndarray
+    token: np.ndarray  # place in ``words``
+    before: np.ndarray  # of each pair, the place of its first word
+    after: np.ndarray
+    pairs: np.ndarray
+    pair: np.ndarray  # of each token with the one before, the place in ``pairs``
+
+
+def _open_chunks(batch: pa.RecordBatch) -> Iterator[tuple[_Chunk, dict]]:
+    for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
+        lengths, words, token = unpack(row["lengths"]), _unpack_sorted(row["words"]), unpack(row["tokens"])
+        before = np.roll(token, 1)
+        before[np.cumsum(lengths) - lengths] = np.searchsorted(words, END)
+        code, pair = np.unique(before * len(words) + token, return_inverse=True)
+        before, after = np.divmod(code, len(words))
+        pairs = mix(words[before] * np.uint64(0xC2B2AE3D27D4EB4F) + words[after])
+        yield _Chunk(row["chunk"], row["ids"], np.array(row["learn"], bool), np.repeat(np.arange(len(lengths)), lengths),
+                     words, token, before, after, pairs, pair), row
+
+
+def _slices(rows: list[tuple[str, int, np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Keys with what to add up for them, cut into equal ranges of hashes."""
+    out = []
+    for name, kind, keys, sums in rows:
+        order = np.argsort(keys, kind="stable")
+        keys, sums = keys[order], sums[:, order]
+        cuts = np.append(np.searchsorted(keys, np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)), len(keys))
+        out += [(kind, part, name, _pack_sorted(keys[a:b]), pack(sums[:, a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    types = (pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(types)],
+                                      names=["kind", "part", "chunk", "keys", "sums"])
+
+
+def _count_slices(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """How often each word and pair of a chunk stands in its learnt texts."""
+    for batch in batches:
+        for c, _ in _open_chunks(batch):
+            used = c.learn[c.text]
+            yield _slices([(c.name, WORDS, c.words, np.bincount(c.token[used], minlength=len(c.words))[None]),
+                           (c.name, PAIRS, c.pairs, np.bincount(c.pair[used], minlength=len(c.pairs))[None])], parts)
 
-@dataclass(frozen=True)
-class Katz:
-    """Vocabulary with counts (the rare class last), log10 probabilities and backoff weights, and the stored pairs."""
 
-    vocabulary: np.ndarray
-    counts: np.ndarray
-    single: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    paired: np.ndarray
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each slice with the totals of its keys.
 
-    def score(self, pairs: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class after the one before: the pair's own, or backed off."""
-        before, found = np.divmod(pairs, len(self.counts))
-        backed = self.backoff[before] + self.single[found]
-        if not len(self.pairs):
-            return backed
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pairs, self.paired[at], backed)
+    The first row of an answer is 1 where the slice is the one that stands for the key, so that
+    every key can be counted once.  A row without a chunk tells how many keys have a total of 0, 1, ...
+    and what all totals add up to.
+    """
+    parts = defaultdict(list)
+    for batch in batches:
+        for kind, part, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            parts[kind, part].append(rest)
+    types = (pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.list_(pa.int64()))
+    while parts:
+        (kind, part), slices = parts.popitem()
+        keys = [_unpack_sorted(k) for _, k, _ in slices]
+        ends = np.cumsum([len(k) for k in keys])
+        sums = np.concatenate([unpack(s).reshape(-1, len(k)) for k, (_, _, s) in zip(keys, slices, strict=True)], axis=1)
+        different, lead, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = np.stack([np.bincount(place, s, len(different)).astype(np.int64) for s in sums])
+        answer = np.concatenate((np.zeros((1, len(place)), np.int64), total[:, place]))
+        answer[0, lead] = 1
+        out = [(kind, part, name, pack(a), None) for (name, _, _), a in zip(slices, np.split(answer, ends[:-1], axis=1), strict=True)]
+        often = np.bincount(np.minimum(total[0], MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)
+        out.append((kind, part, None, None, [*often.tolist(), int(total[0].sum())]))
+        yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(types)],
+                                         names=["kind", "part", "chunk", "totals", "types"])
+
+
+def _answers(row: dict, kind: int, keys: np.ndarray, width: int) -> np.ndarray:
+    """The totals of a chunk's keys, in the order of the keys."""
+    got = sorted((a["part"], a["totals"]) for a in row["answers"] if a["kind"] == kind)
+    out = np.zeros((width + 1, len(keys)), np.int64)
+    out[:, np.argsort(keys, kind="stable")] = np.concatenate([unpack(t).reshape(width + 1, -1) for _, t in got], axis=1)
+    return out
+
+
+def _follower_slices(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Per word: its followers' counts, each plus one, and how many followers it has once, twice, ...; each pair in one chunk."""
+    for batch in batches:
+        for c, row in _open_chunks(batch):
+            _, count = _answers(row, WORDS, c.words, 1)
+            mine, seen = _answers(row, PAIRS, c.pairs, 1)
+            own, n = np.flatnonzero((mine > 0) & (seen > 0)), len(c.words)
+            sums = [np.bincount(c.before[own], count[c.after[own]] + 1, n).astype(np.int64)]
+            sums += [np.bincount(c.before[own[seen[own] == r]], minlength=n) for r in range(1, MOST_DISCOUNTED + 1)]
+            yield _slices([(c.name, FOLLOWERS, c.words, np.stack(sums))], parts)
 
 
 def discounts(types: dict[int, int]) -> np.ndarray:
@@ -111,92 +198,52 @@ def discounts(types: dict[int, int]) -> np.ndarray:
     return factor
 
 
-def build(vocabulary: np.ndarray, counts: np.ndarray, pairs: np.ndarray, seen: np.ndarray, types: dict[int, int]) -> Katz:
-    """Probabilities from counts; after every class they add up to 1 over the vocabulary and the rare class."""
-    size = len(vocabulary) + 1
-    single = (counts + 1) / (counts.sum() + size)
-    before, found = np.divmod(pairs, size)
-    share = discounts(types)[np.where(seen <= MOST_DISCOUNTED, seen, 0)] * seen / np.maximum(counts[before], 1)
-    held, open_ = np.bincount(before, share, size), 1 - np.bincount(before, single[found], size)
-    full = np.bincount(before, minlength=size) == size
-    # Something is always left for unseen pairs, unless every class has been seen.
-    left = np.where(full, 0.0, np.maximum(1 - held, 1 / (counts + 2)))
-    share = share * ((1 - left) / np.maximum(held, 1e-300))[before]
-    with np.errstate(divide="ignore"):
-        backoff = np.where(full, 0.0, np.log10(np.where(full, 1.0, left / np.maximum(open_, 1e-300))))
-    backoff[held == 0] = 0.0
-    return Katz(vocabulary, counts, np.log10(single), backoff, pairs, np.log10(share))
-
-
-def fit(texts: DataFrame, text: str = "text") -> Katz:
-    """Count words and pairs of all given texts."""
-    spark, rows = texts.sparkSession, texts.select(F.col(text).alias("text"))
-    words = (rows.mapInArrow(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(int(1 / WORD_SHARE)).toPandas())
-    vocabulary = np.sort(words["word"].to_numpy(np.int64).view(np.uint64))
-    size, path = len(vocabulary) + 1, scratch_path(spark, "pairs")
-    (rows.mapInArrow(partial(_pair_counts, vocabulary=vocabulary), "pair long, n long")
-     .groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(path))
-    stored, counts = spark.read.parquet(path), np.zeros(size)
-    for r in stored.groupBy((F.col("pair") % size).alias("class")).agg(F.sum("n").alias("n")).toPandas().itertuples():
-        counts[r[1]] = r.n
-    types = {r["n"]: r["count"] for r in stored.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()}
-    kept = stored.where(F.col("n") >= max(1.0, counts.sum() * PAIR_SHARE)).toPandas().sort_values("pair")
-    return build(vocabulary, counts, kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64), types)
-
-
-def _known_part(batches: Iterator[pa.RecordBatch], model: Katz) -> Iterator[pa.RecordBatch]:
-    """Per text what needs no rare word's count."""
-    size, end = len(model.vocabulary), int(classes(np.array([END]), model.vocabulary)[0])
-    for batch in batches:
-        out = [np.zeros((0, 5))]
-        for _, found, first in tokens(batch["text"]):
-            place = classes(found, model.vocabulary)
-            owner, rare = np.repeat(np.arange(len(first) - 1), np.diff(first)), place == size
-            score, n = model.score(_pairs(place, first, size, end)), len(first) - 1
-            out.append(np.column_stack((
-                np.diff(first), np.bincount(owner, rare, n), np.bincount(owner, ~rare & (model.counts[place] > 0), n),
-                np.bincount(owner, np.where(rare, 0.0, np.log10(model.counts[place] + 1)), n), np.bincount(owner, score, n))))
-        table = np.concatenate(out)
-        yield pa.RecordBatch.from_arrays(
-            [*batch.select(["id", "learn"]).columns, *(pa.array(table[:, k], pa.float64()) for k in range(5))],
-            names=["id", "learn", "n_tokens", "n_rare", "n_known", "base", "score"])
-
-
-def _rare_words(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rare words of texts, packed by the part that keeps their counts."""
-    for batch in batches:
-        ids, learn = batch["id"].to_numpy(), batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64)
-        rows = [np.zeros((3, 0), np.int64)]
-        for at, found, first in tokens(batch["text"]):
-            rare = np.flatnonzero(classes(found, vocabulary) == len(vocabulary))
-            owner = at + np.searchsorted(first, rare, "right") - 1
-            rows.append(np.stack((found[rare].view(np.int64), ids[owner], learn[owner])))
-        word, owner, used = np.concatenate(rows, axis=1)
-        part = mix(word.view(np.uint64)) % np.uint64(parts)
-        order = np.lexsort((word, part))
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        packed = [(pa.compress(np.concatenate((word[o], owner[o] * 2 + used[o])).tobytes(), "zstd", asbytes=True), 16 * len(o))
-                  for o in (order[a:b] for a, b in zip(cuts, cuts[1:]))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts), pa.int32()), pa.array([p[0] for p in packed], pa.binary()),
-                                          pa.array([p[1] for p in packed], pa.int64())], names=["part", "packed", "size"])
-
-
-def _rare_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the summed log10(count + 1) and the known ones of its rare words; a null id counts the different words."""
-    found = [np.zeros((2, 0), np.int64)]
+@dataclass(frozen=True)
+class Katz:
+    """What all words share: tokens and different words learnt from, and the discounts."""
+
+    tokens: int
+    words: int
+    factor: np.ndarray
+
+    @property
+    def mass(self) -> int:
+        """What single-word counts, each plus one, add up to with one more for all unknown words."""
+        return self.tokens + self.words + 1
+
+    def after(self, count: np.ndarray, followers: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the scale of seen pairs and of the backoff weight after each word.
+
+        ``followers`` adds up the counts, each plus one, of the words seen after it; ``rare`` has how many of
+        them were seen once, twice, ... after it.
+        """
+        r = np.arange(1, MOST_DISCOUNTED + 1)
+        held = np.where(count > 0, count - (r * (1 - self.factor[r])) @ rare, 1.0)
+        # Something is always left for unseen pairs.
+        left = np.maximum(1 - held / np.maximum(count, 1), 1 / (count + 2))
+        backoff = np.log10(left / (1 - followers / self.mass))
+        return np.log10((1 - left) / held), np.where(count > 0, backoff, 0.0)
+
+    def score(self, seen: np.ndarray, scale: np.ndarray, backoff: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """log10 probability of words with these counts after words with this scale and backoff weight, by how often both were seen."""
+        kept = np.maximum(seen, 1) * self.factor[np.where(seen <= MOST_DISCOUNTED, seen, 0)]
+        return np.where(seen > 0, np.log10(kept) + scale, backoff + np.log10((count + 1) / self.mass))
+
+
+def _scores(batches: Iterator[pa.RecordBatch], model: Katz) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for packed, size in zip(batch["packed"].to_pylist(), batch["size"].to_pylist(), strict=True):
-            if size:
-                found.append(np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.int64).reshape(2, -1))
-    word, owner = np.concatenate(found, axis=1)
-    _, place = np.unique(word, return_inverse=True)
-    count = np.bincount(place, owner & 1)
-    ids, text = np.unique(owner >> 1, return_inverse=True)
-    logs, known = np.bincount(text, np.log10(count + 1)[place]), np.bincount(text, (count > 0)[place])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([*ids.tolist(), None], pa.int64()), pa.array(np.append(logs, 0.0)), pa.array(np.append(known, (count > 0).sum()), pa.float64())],
-        names=["id", "logs", "known"])
+        for c, row in _open_chunks(batch):
+            _, count = _answers(row, WORDS, c.words, 1)
+            _, seen = _answers(row, PAIRS, c.pairs, 1)
+            _, followers, *rare = _answers(row, FOLLOWERS, c.words, MOST_DISCOUNTED + 1)
+            scale, backoff = model.after(count, followers, np.stack(rare))
+            score = model.score(seen, scale[c.before], backoff[c.before], count[c.after])
+            n = len(c.ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.ids, pa.int64()), pa.array(c.learn), pa.array(np.bincount(c.text, minlength=n)),
+                 pa.array(np.bincount(c.text[count[c.token] > 0], minlength=n)),
+                 pa.array(np.bincount(c.text, np.log10((count + 1) / model.mass)[c.token], n)), pa.array(np.bincount(c.text, score[c.pair], n))],
+                names=["id", "learnt", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,26 +251,32 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
 
     Returns (key, learnt, n_tokens, n_known, train_tokens, base_score, score), one row per input row.
     ``base_score`` is the add-one single-word score, ``score`` the model's log10 probability.  Null and
-    empty texts consist of the end mark.  Keys are integers below 2^62; texts with equal keys share
-    their rare words' part, so keys should be unique.
+    empty texts consist of the end mark.  Keys are integers.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def totals(slices: DataFrame, name: str) -> DataFrame:
+        return stored(slices.repartition(parts, "kind", "part").mapInArrow(_totals, TOTAL_SCHEMA), name)
+
+    def answered(found: DataFrame) -> DataFrame:
+        answers = F.collect_list(F.struct("kind", "part", "totals")).alias("answers")
+        return chunks.join(found.where("chunk is not null").groupBy("chunk").agg(answers), "chunk")
+
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    model = fit(rows.where("learn"))
-    path = scratch_path(spark, "rare-words")
-    (rows.where("id is not null").mapInArrow(partial(_rare_words, vocabulary=model.vocabulary, parts=parts), "part int, packed binary, size long")
-     .repartition(parts, "part").mapInArrow(_rare_part, "id long, logs double, known double").write.parquet(path))
-    rare = spark.read.parquet(path)
-    different = rare.where("id is null").agg(F.coalesce(F.sum("known"), F.lit(0.0))).first()[0]
-    total, size = float(model.counts.sum()), len(model.vocabulary)
-    base = float(np.log10(total + (model.counts[:size] > 0).sum() + different + 1))
-    inside = float(np.log10(model.counts[size] + different + 1))
-    own = rows.mapInArrow(partial(_known_part, model=model), "id long, learn boolean, n_tokens double, n_rare double, n_known double, base double, score double")
-    joined = own.join(rare.where("id is not null").groupBy("id").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")), "id", "left")
-    logs = F.coalesce("logs", F.lit(0.0))
-    return joined.select(
-        F.col("id").alias(key), F.col("learn").alias("learnt"), F.col("n_tokens").cast("long").alias("n_tokens"),
-        (F.col("n_known") + F.coalesce("known", F.lit(0.0))).cast("long").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("score") + logs - F.col("n_rare") * inside).alias("score"))
+    chunks = stored(rows.mapInArrow(_chunks, CHUNK_SCHEMA), "chunks")
+    counts = totals(chunks.mapInArrow(partial(_count_slices, parts=parts), SLICE_SCHEMA), "counts")
+    types = {(r["kind"], r["pos"]): r["n"] for r in counts.where("chunk is null").select("kind", F.posexplode("types"))
+             .groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect()}
+    last = MOST_DISCOUNTED + 3
+    model = Katz(types.get((WORDS, last), 0), sum(types.get((WORDS, r), 0) for r in range(1, last)),
+                 discounts({r: types.get((PAIRS, r), 0) for r in range(1, MOST_DISCOUNTED + 2)}))
+    followers = totals(answered(counts).mapInArrow(partial(_follower_slices, parts=parts), SLICE_SCHEMA), "followers")
+    found = answered(counts.unionByName(followers)).mapInArrow(
+        partial(_scores, model=model), "id long, learnt boolean, n_tokens long, n_known long, base_score double, score double")
+    return found.select(F.col("id").alias(key), "learnt", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

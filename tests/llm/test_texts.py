@@ -194,11 +194,43 @@ def test_katz_probabilities_add_up():
     draw = np.random.default_rng(3)
     table = draw.poisson(0.7, (9, 9))
     table[4] = draw.integers(1, 9, 9)
-    pairs = np.flatnonzero(table.ravel())
-    seen = table.ravel()[pairs]
-    model = katz.build(np.arange(8, dtype=np.uint64), table.sum(1), pairs, seen, dict(Counter(seen.tolist())))
+    types = Counter(table[table > 0].tolist())
+    count, single = table.sum(1), table.sum(0)
+    model = katz.Katz(int(table.sum()), 9, katz.discounts(types))
+    scale, backoff = model.after(count, (table > 0) @ (single + 1), np.array([(table == r).sum(1) for r in range(1, 6)]))
     for before in range(9):
-        assert (10 ** model.score(before * 9 + np.arange(9))).sum() == pytest.approx(1)
+        # The last word stands for all unknown ones.
+        found = model.score(np.append(table[before], 0), scale[before], backoff[before], np.append(single, 0))
+        assert (10 ** found).sum() == pytest.approx(1)
+
+
+def test_katz_keeps_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(katz, "CHUNK_TOKENS", 1)
+    draw = random.Random(6)
+    common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(3000)]
+    texts = [" ".join(draw.choice(common if draw.random() < 0.7 else rare) for _ in range(60)) for _ in range(400)]
+    seen, count = Counter(), Counter()
+    for t in texts[:300]:
+        w = [" ", *t.split(), " "]
+        seen.update(zip(w, w[1:]))
+        count.update(w[1:])
+    factor, mass = katz.discounts(Counter(seen.values())), sum(count.values()) + len(count) + 1
+    held, open_ = Counter(), Counter()
+    for (a, b), n in seen.items():
+        held[a] += n * (factor[n] if n <= 5 else 1) / count[a]
+        open_[a] += (count[b] + 1) / mass
+    left = {a: max(1 - held[a], 1 / (count[a] + 2)) for a in count}
+
+    def chance(a: str, b: str) -> float:
+        if n := seen[a, b]:
+            return n * (factor[n] if n <= 5 else 1) / count[a] * (1 - left[a]) / held[a]
+        return (left[a] / (1 - open_[a]) if a in count else 1) * (count[b] + 1) / mass
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = by_key(katz.score_documents(df, F.col("doc_id") < 300))
+    for i, t in enumerate(texts):
+        w = [" ", *t.split(), " "]
+        assert got[i][5] == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(w, w[1:])))
 
 
 def test_passages_with_edits(spark):
