@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lexigraph.llm.words import blocks, find_words, hash_words, mix
+from lexigraph.llm.words import blocks, find_words, hash_words, mix, pack, unpack
 from lexigraph.session import scratch_path
 
 #: Counts up to this one are discounted.
@@ -46,20 +46,6 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield block.first, np.insert(hash_words(block, words), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def pack(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with bytes of equal weight side by side."""
-    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    if not size:
-        return np.zeros(0, np.int64)
-    raw = np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
-
-
 def _pack_sorted(keys: np.ndarray) -> bytes:
     return pack(np.diff(keys, prepend=np.uint64(0)))
 

@@ -250,6 +250,21 @@ def test_passages_with_edits(spark):
     assert set(got.doc_id) | set(got.other_id) == {*range(0, 60, 3), 1, 900}
 
 
+def test_passage_whose_parts_stand_in_earlier_texts(spark):
+    draw = random.Random(7)
+
+    def fresh(n: int) -> list[str]:
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    rows = []
+    for k in range(0, 400, 10):
+        passage = fresh(60)
+        for i, part in enumerate((passage[:30], passage[30:], passage, passage)):
+            rows.append((k + i, " ".join([*fresh(50), *part, *fresh(50)])))
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert {*zip(got.doc_id, got.other_id)} == {(k + 3, k + 2) for k in range(0, 400, 10)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_equal_the_reference_encoder(spark, docs):
     import sentencepiece
