@@ -265,6 +265,24 @@ def test_passage_whose_parts_stand_in_earlier_texts(spark):
     assert {*zip(got.doc_id, got.other_id)} == {(k + 3, k + 2) for k in range(0, 400, 10)}
 
 
+def test_passages_with_many_edits(spark):
+    # The edits are made up for this test.
+    draw = random.Random(8)
+
+    def fresh(n: int) -> list[str]:
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    rows, kinds = [], [(n, share) for n in (50, 70, 100, 200) for share in (0.77, 0.84, 0.9) if n * share >= 52]
+    for k, (n, share) in enumerate(kinds * 40):
+        passage, edited = fresh(n), draw.sample(range(1, n - 1), int(n * (1 - share)))
+        other = [fresh(1)[0] if i in edited else w for i, w in enumerate(passage)]
+        rows += [(2 * k, " ".join([*fresh(50), *passage, *fresh(50)])), (2 * k + 1, " ".join([*fresh(50), *other, *fresh(50)]))]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert all(got.doc_id == got.other_id + 1)
+    found = Counter(kinds[i // 2 % len(kinds)] for i in set(got.doc_id))
+    assert min(found[kind] / 40 for kind in kinds) >= 0.9, found
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_equal_the_reference_encoder(spark, docs):
     import sentencepiece
