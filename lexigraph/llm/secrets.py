@@ -3,8 +3,8 @@
 Patterns find assignments of passwords and tokens, access keys and long hexadecimal runs.  A
 conditional random field then labels every word as the begin of a secret, inside one or
 outside, from the word's shape, its neighbours and the file's share of digits and symbols.  It
-learns from words that the patterns mark in a bounded sample, and finds secrets of the same
-look that no pattern covers.
+learns from words that the patterns mark, in a bounded sample of the texts that hold some and one
+of the others, and finds secrets of the same look that no pattern covers.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from lexigraph.llm.sampling import about
 from lexigraph.llm.words import Block, Words, blocks, find_words
+from lexigraph.session import scratch_path
 
 KINDS = ("assign", "access", "hex", "tagged")
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -70,8 +71,11 @@ def _assignments(raw: bytes, names: list[int]) -> Iterator[re.Match]:
             yield m
 
 
-def _scan(block: Block) -> _Scan:
-    """Patterns run once over the block; no pattern matches a newline, so none spans two texts."""
+def _find_spans(block: Block) -> tuple[Block, list[int], np.ndarray]:
+    """The block with a newline behind each text, its names and pattern spans.
+
+    Patterns run once over the block; no pattern matches a newline, so none spans two texts.
+    """
     ends = block.offsets[1:]
     spaced = Block(block.first, np.insert(block.data, ends, 10), block.offsets + np.arange(len(block.offsets)))
     raw = spaced.data.tobytes()
@@ -80,6 +84,11 @@ def _scan(block: Block) -> _Scan:
     found += [(1, *m.span()) for m in _ACCESS.finditer(raw) if m.end() - m.start() >= 20]
     found += [(2, *m.span()) for m in _HEX.finditer(raw)]
     spans = np.array(sorted(found, key=lambda s: (s[1], s[0])), np.int64).reshape(-1, 3)
+    return spaced, names, spans
+
+
+def _scan(block: Block) -> _Scan:
+    spaced, names, spans = _find_spans(block)
     return _Scan(spaced, find_words(spaced), names, spans)
 
 
@@ -159,9 +168,24 @@ def _windows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Record
                                          names=["x", "y"])
 
 
+def _held(batches: Iterator[pa.RecordBatch], key: str, text: str) -> Iterator[pa.RecordBatch]:
+    """Whether each text has a pattern span."""
+    for batch in batches:
+        held = [np.zeros(0, bool)]
+        for block in blocks(batch[text]):
+            spaced, _, spans = _find_spans(block)
+            held.append(np.bincount(np.searchsorted(spaced.offsets, spans[:, 1], "right") - 1, minlength=len(block)) > 0)
+        yield pa.RecordBatch.from_arrays([batch[key], pa.array(np.concatenate(held))], names=[key, "held"])
+
+
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = 3000, steps: int = 150) -> Tagger | None:
-    """Learn a tagger from about ``most`` texts; None when no pattern marks a word in them."""
-    rows = about(docs.select(key, text), key, most).mapInArrow(partial(_windows, text=text), "x binary, y binary").collect()
+    """Learn a tagger from about ``most`` texts with pattern spans and as many others; None when no text has any."""
+    path = scratch_path(docs.sparkSession, "texts-with-secrets")
+    (docs.select(key, text).mapInArrow(partial(_held, key=key, text=text), f"`{key}` {docs.schema[key].dataType.simpleString()}, held boolean")
+     .write.parquet(path))
+    known = docs.sparkSession.read.parquet(path)
+    few = about(known.where("held"), key, most).unionByName(about(known.where("not held"), key, most)).select(key).distinct()
+    rows = docs.select(key, text).join(F.broadcast(few), key, "left_semi").mapInArrow(partial(_windows, text=text), "x binary, y binary").collect()
     pairs = sorted((bytes(r["x"]), bytes(r["y"])) for r in rows)
     x = np.frombuffer(b"".join(p[0] for p in pairs), np.float32).reshape(-1, WINDOW, N_FEATURES)
     y = np.frombuffer(b"".join(p[1] for p in pairs), np.int8).reshape(-1, WINDOW).astype(int)

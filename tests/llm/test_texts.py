@@ -170,6 +170,18 @@ def test_secrets(spark):
     assert masked[100] == ("é [secret] [secret]",) and masked[102] == (None,) and masked[106] == (rows[-1][1],)
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    # All secrets below are made up for this test.
+    held = {i * 97: f"plain words here token = \"{hashlib.sha256(bytes([i])).hexdigest()[:40]}\" and more words follow it" for i in range(12)}
+    rows = [(i, held.get(i, f"no secret in this plain text number {i} about a token of thanks")) for i in range(4000)]
+    key = hashlib.sha256(b"made up").hexdigest()[:32].upper()
+    rows.append((5000, f"plain words here token => \"{key}\" and more words follow it"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_key(secrets.find_secrets(df, secrets.fit(df, most=50)))
+    assert {s.kind for s in found[5000][0]} == {"tagged"}
+    assert {i for i, (spans,) in found.items() if spans} == {*held, 5000}
+
+
 def test_viterbi_is_the_best_path():
     draw = np.random.default_rng(4)
     score, move = draw.normal(size=(5, 3)), draw.normal(size=(3, 3))
