@@ -11,8 +11,6 @@ from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
 MAX_LABELLED = 20_000
-#: Trusted documents that the target n-gram counts come from, at most (in expectation).
-MAX_TRUSTED = 100_000
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,9 +57,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trusted_ratio(spark: SparkSession, docs: DataFrame, sf_dir: str) -> rules.NgramRatio:
     """The n-gram ratio of documents labelled good and not toxic to all documents."""
     good = (spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0")
-            .select(F.col("doc_id").alias("_good_id")))
-    few = F.broadcast(sampling.about(good, "_good_id", MAX_TRUSTED).distinct())
-    return rules.fit_ratio(docs.select("doc_id", "text").join(few, F.col("doc_id") == F.col("_good_id"), "left"),
+            .select(F.col("doc_id").alias("_good_id")).distinct())
+    return rules.fit_ratio(docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good_id"), "left"),
                            F.col("_good_id").isNotNull())
 
 

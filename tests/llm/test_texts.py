@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexigraph.llm import katz, mixing, passages, pieces, ranking, repeats, rules, secrets, similar_texts
+from lexigraph.llm import katz, mixing, passages, pieces, queries, ranking, repeats, rules, secrets, similar_texts
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, id long"
@@ -64,6 +64,12 @@ def test_rules_reject_unlike_texts(spark):
     assert not any(kept[i][1] for i, _ in odd)
 
 
+def test_all_trusted_texts_count(spark, tmp_path):
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 50).alias("text"))
+    docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    assert queries.trusted_ratio(spark, docs, str(tmp_path)).weights == pytest.approx([0.0] * (1 << 14))
+
+
 def test_ranking_separates_held_out_texts(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(("ABC!!" if i % 4 == 0 else "abc") + draw.choice("xyz") for _ in range(30)), int(i % 4 > 0)) for i in range(200)]
