@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexigraph.llm import katz, mixing, neighbours, passages, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
+from lexigraph.llm import katz, mixing, neighbours, packing, passages, pieces, ranking, repeats, rules, sampling, secrets, similar_texts
 from lexigraph.session import scratch_path
 
 #: Labelled texts that a quality model is fitted on, at most (in expectation).
@@ -110,3 +110,10 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def passages_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages that documents share with an earlier one, small edits allowed."""
     return passages.shared_passages(documents(spark, sf_dir))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, window: int = 4096) -> DataFrame:
+    """Where the token ids of each document lie in training sequences of ``window`` ids."""
+    spec = pieces.read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    found = packing.pack_documents(documents(spark, sf_dir), spec, end=2, window=window)
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
