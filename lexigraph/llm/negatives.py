@@ -24,7 +24,7 @@ from lexigraph.session import scratch_path
 from lexigraph.sources.sinks import materialize
 
 #: Candidates and anchors in a block, blocks of candidates that one task compares at most, and anchors scored side by side.
-CANDIDATES, ANCHORS, RUN, ABREAST = 4096, 1024, 16, 128
+CANDIDATES, ANCHORS, RUN, ABREAST = 4096, 1024, 4, 128
 #: Dimensions whose subset sums one table holds.
 WIDTH = 8
 
@@ -168,6 +168,8 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     sides = (planes.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(runs)))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def compare(asked: DataFrame, keep: int, choose: Choice) -> DataFrame:
         """The best ``keep`` candidates of each anchor and place over all tasks."""
         more = [c for c in ("least", "most") if c in asked.columns]
@@ -176,7 +178,9 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
                               "block long, ids binary, labels binary, data binary" + "".join(f", {c} binary" for c in more))
                   .select("block", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)).cast("array<long>")).alias("run"),
                           F.col("ids").alias("anchors"), F.col("labels").alias("anchor_labels"), "data", *more))
-        best = sides.groupBy("block", "run").cogroup(packed.groupBy("block", "run")).applyInArrow(
+        # Blocks are small but take long to compare: with a fixed number of partitions they are not merged by size.
+        left, right = (x.repartition(parts, "block", "run").groupBy("block", "run") for x in (sides, packed))
+        best = left.cogroup(right).applyInArrow(
             lambda a, b: _score(a, b, dims, bits, limit < 1 << 31, keep, choose), "anchor long, place long, id long, score long")
         order = Window.partitionBy("anchor", "place").orderBy(F.desc("score"), "id")
         return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)

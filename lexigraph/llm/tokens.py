@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from lexigraph.llm.words import blocks, find_words, hash_words
+from lexigraph.llm.words import Block, Words, blocks, find_words, hash_words
 
 #: Different words remembered for each worker before the memory is emptied.
 MEMORY_WORDS = 1_000_000
@@ -29,26 +29,39 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tool = Tokenizer.from_buffer(spec)
-        self.known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by hash in rising order; where the ids of each start, and how many there are."""
+        self.hashes, self.starts, self.sizes, self.ids = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _find(self, block: Block, words: Words) -> np.ndarray:
+        """Places of a block's words among the known ones; new words are encoded first."""
+        hashes = hash_words(block, words, lower=False)
+        while True:
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            unknown = np.flatnonzero(self.hashes[at] != hashes)
+            if not len(unknown):
+                return at
+            new, first = np.unique(hashes[unknown], return_index=True)
+            if len(self.hashes) > 1 and len(self.hashes) + len(new) > MEMORY_WORDS:
+                self._forget()
+                continue
+            texts = [block.data[words.start[i]:words.end[i]].tobytes().decode("utf-8", "replace") for i in unknown[first].tolist()]
+            found = [x.ids for x in self.tool.encode_batch_fast(texts, add_special_tokens=False)]
+            place, sizes = np.searchsorted(self.hashes, new), np.array([len(x) for x in found])
+            self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.hashes, self.sizes = np.insert(self.hashes, place, new), np.insert(self.sizes, place, sizes)
+            self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.int32)))
 
     def encode(self, column: pa.Array, end: int | None = None) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end`` behind them on request; null counts as an empty text."""
         for block in blocks(column):
             words = find_words(block)
-            different, first, at = np.unique(hash_words(block, words, lower=False), return_index=True, return_inverse=True)
-            different = different.tolist()
-            if len(self.known) + len(different) > MEMORY_WORDS:
-                self.known.clear()
-            new = [k for k, h in enumerate(different) if h not in self.known]
-            texts = [block.data[words.start[i]:words.end[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-            for k, found in zip(new, self.tool.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self.known[different[k]] = np.array(found.ids, np.int32).tobytes()
-            ids = [self.known[h] for h in different]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            starts = np.cumsum(sizes) - sizes
-            pool, sizes = np.frombuffer(b"".join(ids), np.int32), sizes[at]
+            at = self._find(block, words)
+            sizes = self.sizes[at]
             ends = np.cumsum(sizes)
-            flat = pool[np.repeat(starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            flat = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(sizes.sum())]
             cuts = np.append(0, ends)[words.first]
             for a, b in zip(cuts[:-1], cuts[1:]):
                 yield flat[a:b] if end is None else np.append(flat[a:b], np.int32(end))
