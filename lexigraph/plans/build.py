@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LexConfig
@@ -15,6 +18,7 @@ from ..operators import ontolex as O
 from ..operators import relations as R
 from ..operators.documents import turtle_documents
 from ..sources import sinks
+from ..sources.lines import read_line_files
 from . import lexicons as X
 
 log = logging.getLogger(__name__)
@@ -82,6 +86,29 @@ def build_all(spark: SparkSession, dumps: X.Dumps, out_dir: str, cfg: LexConfig,
     return allp.groupBy("lexicon").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def build_files(spark: SparkSession, out_dir: str, cfg: LexConfig, work_dir: str, labels: str | None = None,
+                redirects: str | None = None, disambiguations: str | None = None, textlinks: str | None = None) -> DataFrame:
+    """Build every lexicon that the given dump files allow, without frequency filter, and deliver each as one N-Triples file.
+
+    Each dump is a file or a folder tree of files, plain or compressed (.bz2, .gz).  The files are written below
+    ``<out_dir>/<language>/``, named after the lexicons, with the distinct union of all as ``all_merged.nt``; each replaces
+    that of an earlier run.  ``work_dir`` takes the tables that several lexicons share.  Returns (file, line), one row for
+    each different line of a file.
+    """
+    cfg = cfg.with_filter(False)
+    dumps = X.Dumps(*(p and read_line_files(spark, p) for p in (labels, redirects, disambiguations, textlinks)))
+    written = {}
+    for name, triples in lexicon_triples(dumps, cfg, work_dir).items():
+        written[f"{name}.nt"] = path = os.path.join(out_dir, cfg.lang, f"{name}.nt")
+        sinks.write_file(G.export_lines(triples).distinct(), path)
+    if not written:
+        return spark.createDataFrame([], "file string, line string")
+    merged = os.path.join(out_dir, cfg.lang, "all_merged.nt")
+    sinks.write_file(G.merge_distinct([sinks.read_lines(spark, p) for p in written.values()]), merged)
+    return reduce(DataFrame.unionByName, (sinks.read_lines(spark, p).select(F.lit(name).alias("file"), "line").distinct()
+                                          for name, p in (written | {"all_merged.nt": merged}).items()))
+
+
 # --- sample report -------------------------------------------------------------------------------
 
 def _first_groups(triples: DataFrame, n: int = 1, lo: int | None = None, hi: int | None = None) -> DataFrame:
@@ -184,101 +211,97 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
 
 # --- restartable text-link build ----------------------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = sinks.file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_SUCCESS"))
+def _commit(spark: SparkSession, df: DataFrame, path: str, attempts: str, partition_by: list[str] | None = None) -> None:
+    """Write a table as one step: below ``attempts`` first, then moved into place.  A stopped attempt is never read."""
+    staged = os.path.join(attempts, uuid.uuid4().hex)
+    sinks.write_table(df, staged, partition_by)
+    fs, made = sinks.file_system(spark, staged)
+    _, final = sinks.file_system(spark, path)
+    fs.mkdirs(final.getParent())
+    if fs.exists(final) or not fs.rename(made, final):
+        raise RuntimeError(f"could not move {staged} to {path}")
 
 
-def _publish(spark: SparkSession, staged: str, final: str) -> None:
-    """Move a fully written folder into place with one rename, replacing the
-    previous one; readers never see a partial output."""
-    fs, dst = _fs(spark, final)
-    _, src = _fs(spark, staged)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staged} to {final}")
+def input_digest(table: DataFrame) -> str:
+    """Changes whenever a file of a stored table is added, removed or written anew."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)), F.sum(F.xxhash64(*files.columns).cast("decimal(38)"))).first()
+    return "-".join(map(str, found))
 
 
-def _write_committed(spark: SparkSession, df: DataFrame, path: str, attempt: str) -> None:
-    """Write ``df`` to ``path`` as one commit: into an attempt folder first, then
-    renamed into place."""
-    staged = f"{path}.__{attempt}"
-    sinks.write_table(df, staged)
-    _publish(spark, staged, path)
+def published(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the outputs that are valid now, or None before the first build has ended."""
+    pointer = os.path.join(out_dir, "current.txt")
+    return os.path.join(out_dir, spark.read.text(pointer).first()[0]) if _exists(spark, pointer) else None
 
 
-def resumable_textlinks_build(spark: SparkSession, textlink_dump: DataFrame, redirect_dump: DataFrame,
+def resumable_textlinks_build(spark: SparkSession, textlink_dump: DataFrame, redirect_dump: DataFrame, inputs: str,
                               work_dir: str, out_dir: str, cfg: LexConfig, buckets: int = 16,
-                              run_id: str = "run", stop_after_buckets: int | None = None) -> DataFrame:
-    """Both text-link lexicons, built in committed steps so that a stopped run
-    can be started again on the same folders and ends with the same result.
+                              stop_after_buckets: int | None = None) -> DataFrame | None:
+    """Both text-link lexicons, built in committed steps so that a stopped run can be started again with the same
+    arguments and ends with the same result.
 
     1. Parse the dump once into mention rows, bucketed by a hash of the mention
        (all statements of a mention land in one bucket).
     2. Per bucket, pair the mentions and count (anchor, link) and (link, anchor)
        uses; each bucket's counts are committed on their own and skipped on restart,
        so no mention is counted twice.
-    3. Sum the committed counts, build both lexicons and publish tables and RDF
-       with atomic renames.
+    3. Sum the committed counts and write the table and both N-Triples outputs into a new version folder.  Replacing
+       one small file, which names that folder, then publishes all of them together.
+
+    ``inputs`` names the state of the inputs (see :func:`input_digest`): steps of other inputs or settings are not used.
+    Readers find the outputs with :func:`published`; earlier versions stay for those who still read them.
     ``stop_after_buckets`` ends the run after that many new buckets (a planned stop).
     """
-    rows_path = os.path.join(work_dir, "mention_rows")
-    if not _committed(spark, rows_path):
+    state = hashlib.sha256(f"{inputs}|{cfg}|{buckets}".encode()).hexdigest()[:16]
+    work, current = os.path.join(work_dir, state), published(spark, out_dir)
+    table = "textlinks_lexicon"
+    if current and os.path.basename(current).startswith(state):
+        return spark.read.parquet(os.path.join(current, table))
+    attempts, rows_path, counts_path = (os.path.join(work, x) for x in ("attempts", "mention_rows", "counts"))
+    if not _exists(spark, rows_path):
         rows = A.mention_rows(textlink_dump, cfg).withColumn(
             "bucket", F.pmod(F.xxhash64("mention"), F.lit(buckets)).cast("int"))
-        staged = f"{rows_path}.__{run_id}"
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        _publish(spark, staged, rows_path)
+        _commit(spark, rows, rows_path, attempts, ["bucket"])
     done_now = 0
+    mentions = spark.read.schema("mention string, anchor string, link string, bucket int").parquet(rows_path)
     for b in range(buckets):
-        part = os.path.join(work_dir, "counts", f"bucket={b}")
-        if _committed(spark, part):
+        part = os.path.join(counts_path, f"bucket={b}")
+        if _exists(spark, part):
             continue
         if stop_after_buckets is not None and done_now >= stop_after_buckets:
             return None
-        rows = spark.read.parquet(rows_path).where(F.col("bucket") == b).drop("bucket")
+        rows = mentions.where(F.col("bucket") == b).drop("bucket")
         pairs = A.pair_mentions(rows)
         poly = A.count_anchor_targets(pairs).select(
             F.lit("polysem").alias("kind"), F.col("anchor").alias("a"), F.col("link").alias("b"), "freq")
         syn = A.count_target_anchors(rows, pairs).select(
             F.lit("syn").alias("kind"), F.col("link").alias("a"), F.col("anchor").alias("b"), "freq")
-        _write_committed(spark, poly.unionByName(syn), part, run_id)
+        _commit(spark, poly.unionByName(syn), part, attempts)
         done_now += 1
-    counts = spark.read.parquet(os.path.join(work_dir, "counts")).groupBy("kind", "a", "b").agg(
-        F.sum("freq").alias("freq"))
+    counts = spark.read.parquet(counts_path).groupBy("kind", "a", "b").agg(F.sum("freq").alias("freq"))
     poly_counts = counts.where(F.col("kind") == "polysem").select(
         F.col("a").alias("anchor"), F.col("b").alias("link"), "freq")
     syn_counts = counts.where(F.col("kind") == "syn").select(
         F.col("a").alias("link"), F.col("b").alias("anchor"), "freq")
-    edges = R.redirects_of(redirect_dump)
-    poly = X.polysemy_from_counts(poly_counts, edges, cfg.frequency_filter)
+    poly = X.polysemy_from_counts(poly_counts, R.redirects_of(redirect_dump), cfg.frequency_filter)
     syn = X.synonyms_from_counts(syn_counts, cfg.frequency_filter)
     both = poly.select(F.lit("polysem").alias("output"), *X.POLYSEM_COLUMNS).unionByName(
         syn.select(F.lit("syn").alias("output"), "word", F.lit(1).cast("bigint").alias("sense_no"),
                    F.col("target").alias("raw_target"), "target", "freq"))
-    table_path = os.path.join(out_dir, "textlinks_lexicon")
-    _write_committed(spark, both, table_path, run_id)
-    published = spark.read.parquet(table_path)
+    version = f"{state}-{uuid.uuid4().hex[:12]}"
+    lexicon = sinks.materialize(both, os.path.join(out_dir, version, table))
     for name, triples in (
         ("textlinks_polysem", O.emit_polysemy(
-            published.where(F.col("output") == "polysem").select(*X.POLYSEM_COLUMNS), cfg)),
+            lexicon.where(F.col("output") == "polysem").select(*X.POLYSEM_COLUMNS), cfg)),
         ("textlinks_syn", O.emit_synsets(R.with_synonyms(
-            published.where(F.col("output") == "syn").select("target", "word", "freq")), cfg)),
+            lexicon.where(F.col("output") == "syn").select("target", "word", "freq")), cfg)),
     ):
-        final = os.path.join(out_dir, f"{name}.nt")
-        staged = f"{final}.__{run_id}"
-        sinks.write_lines(G.export_lines(triples), staged)
-        _publish(spark, staged, final)
-    return published
+        sinks.write_lines(G.export_lines(triples), os.path.join(out_dir, version, f"{name}.nt"))
+    sinks.write_file(spark.createDataFrame([(version,)], "line string"), os.path.join(out_dir, "current.txt"))
+    return lexicon

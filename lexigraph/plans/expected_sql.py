@@ -615,3 +615,37 @@ SELECT s AS resource, count(*)::BIGINT AS labels,
        bool_or(o_lang IS NULL OR lower(o_lang) = '{_CFG.lang}' OR starts_with(lower(o_lang), '{_CFG.lang}-'))
          AS in_run_language
 FROM {_triples('label_dump')} WHERE o_kind = 'literal' GROUP BY s"""
+
+# --- the whole lexicon as files -------------------------------------------------------------
+
+_REDIRECT_SYNSETS = f"""
+{_emit(REDIRECT_SYNONYMS_SQL, _entry("headword", "headword") + [_iri(_le("headword"), _SENSE, _ls("word"))]
+       + _sense(_ls("word"), "target") + [_text(_ls("word"), _TOPIC, "qualifier")])}
+UNION
+SELECT {_ls('word')}, '{_SYNONYM}', {_ls('v')}, 'iri', NULL, NULL
+FROM (SELECT word, unnest(synonyms) AS v FROM ({REDIRECT_SYNONYMS_SQL}))"""
+
+_LEXICON_FILES = {
+    "labels_lex_entries.nt": EMIT_LABEL_GRAPHS_SQL, "disambig_polysem.nt": EMIT_DISAMBIGUATIONS_SQL,
+    "textlinks_polysem.nt": EMIT_POLYSEMY_SQL, "textlinks_syn.nt": EMIT_SYNSETS_SQL, "redirects_syn.nt": _REDIRECT_SYNSETS,
+}
+_ALL_TRIPLES = " UNION ".join(f"SELECT s, p, o, o_kind, o_lang, o_datatype FROM ({sql})" for sql in _LEXICON_FILES.values())
+
+LEXICON_FILES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{name}' AS file, {_line()} AS line FROM ({sql})" for name, sql in {**_LEXICON_FILES, "all_merged.nt": _ALL_TRIPLES}.items())
+
+LEXICON_AUDIT_SQL = f"""
+WITH t AS MATERIALIZED ({_ALL_TRIPLES}),
+senses AS (SELECT DISTINCT s FROM t WHERE p = '{_TYPE}' AND o = '{_SENSE_CLASS}'),
+entries AS (SELECT DISTINCT s FROM t WHERE p = '{_TYPE}' AND o = '{_ENTRY}'),
+forms AS (SELECT DISTINCT o AS s FROM t WHERE p = '{_FORM}'),
+counts AS (
+  SELECT 'sense_reference' AS rule, s AS subject, (SELECT count(*) FROM t WHERE t.s = x.s AND p = '{_REF}') AS found FROM senses x
+  UNION ALL SELECT 'sense_entry', s, (SELECT count(*) FROM t WHERE t.o = x.s AND p = '{_SENSE}' AND t.s IN (FROM entries)) FROM senses x
+  UNION ALL SELECT 'entry_sense', s, (SELECT count(*) FROM t WHERE t.s = x.s AND p = '{_SENSE}') FROM entries x
+  UNION ALL SELECT 'entry_form', s, (SELECT count(*) FROM t WHERE t.s = x.s AND p = '{_FORM}') FROM entries x
+  UNION ALL SELECT 'form_text', s, (SELECT count(*) FROM t WHERE t.s = x.s AND p = '{_REP}') FROM forms x)
+SELECT rule, subject, found FROM counts WHERE CASE rule WHEN 'entry_sense' THEN found = 0 ELSE found <> 1 END
+UNION ALL SELECT 'self_synonym', s, 1 FROM t WHERE p = '{_SYNONYM}' AND s = o AND s IN (FROM senses)
+UNION ALL SELECT 'one_way_synonym', s, count(*) FROM t WHERE p = '{_SYNONYM}' AND s IN (FROM senses)
+  AND (s, o) NOT IN (SELECT (o, s) FROM t WHERE p = '{_SYNONYM}') GROUP BY s"""

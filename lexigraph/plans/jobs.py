@@ -9,7 +9,9 @@ below :func:`lexigraph.session.output_root`.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -462,6 +464,26 @@ def anchor_link_probability(spark: SparkSession, data_dir: str, cfg: LexConfig =
     return K.link_probability(forms, spark.read.parquet(os.path.join(data_dir, "article_text.parquet")))
 
 
+def annotate_articles(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                      min_probability: float = 0.05) -> DataFrame:
+    """Mark the surface forms in every article and name the resource that each most likely means.
+
+    Only forms are marked that are links in at least ``min_probability`` of the places where they occur.
+    """
+    articles = spark.read.parquet(os.path.join(data_dir, "article_text.parquet"))
+    pairs = sinks.materialize(mention_pairs(spark, data_dir, cfg), _table(spark, "mention_pairs"))
+    forms = sinks.materialize(K.linked_forms(pairs), _table(spark, "linked_forms"))
+    often = K.link_probability(forms, articles).where(F.col("link_probability") >= min_probability).select("surface")
+    meanings = K.form_meanings(pairs, R.redirects_of(_redirects(spark, data_dir))).join(often, "surface")
+    return K.annotate(articles, sinks.materialize(meanings, _table(spark, "form_meanings")))
+
+
+def resource_ranks(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How important each resource is in the graph of links between articles."""
+    from ..operators.ranks import article_links, rank_resources
+    return rank_resources(article_links(mention_pairs(spark, data_dir, cfg), R.redirects_of(_redirects(spark, data_dir))))
+
+
 def linking_accuracy(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     """How well each anchor's links on other pages predict those of a page."""
     return K.linking_accuracy(mention_pairs(spark, data_dir, cfg), R.redirects_of(_redirects(spark, data_dir)))
@@ -685,16 +707,22 @@ def example_report(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_
     return f(_dumps(spark, data_dir), cfg)
 
 
+def audit_lexicon(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every sense, entry and form of the merged lexicon (filter off) that breaks a rule of the data model."""
+    from ..operators.audit import audit
+    from .build import lexicon_triples
+    parts = lexicon_triples(_dumps(spark, data_dir), cfg.with_filter(False), _table(spark, "audit"))
+    merged = reduce(DataFrame.unionByName, (t.select(*G.TRIPLE) for t in parts.values()))
+    return audit(sinks.materialize(merged.distinct(), _table(spark, "merged-triples")))
+
+
 def resume_lexicon_build(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
                          stop_after_buckets: int | None = None) -> DataFrame | None:
-    """The text-link lexicons built in committed steps; calling it again after a
-    stop continues from the last committed step.  The work folder is keyed by
-    the input folder and the filter setting."""
-    import hashlib
-    from .build import resumable_textlinks_build
-    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{cfg}".encode()).hexdigest()[:16]
-    base = _out(spark, f"resume/{key}")
+    """The text-link lexicons built in committed steps; calling it again after a stop continues from the last committed
+    step.  A changed dump or setting starts a new build, whose outputs replace the published ones when it ends."""
+    from .build import input_digest, resumable_textlinks_build
+    raw = [spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in ("textlink_dump", "redirect_dump")]
+    base = _out(spark, f"resume/{hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:16]}")
     return resumable_textlinks_build(
-        spark, _textlinks(spark, data_dir), _redirects(spark, data_dir),
-        os.path.join(base, "work"), os.path.join(base, "out"), cfg,
+        spark, *map(spread, raw), "|".join(map(input_digest, raw)), os.path.join(base, "work"), os.path.join(base, "out"), cfg,
         stop_after_buckets=stop_after_buckets)

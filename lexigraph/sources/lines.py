@@ -40,6 +40,15 @@ def scan_line_tree(spark: SparkSession, root: str) -> DataFrame:
         (F.shiftleft("file_no", 40) + line_no).alias("line_id"), rel.alias("src_file"), line_no.alias("line_no"), "line")
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """(line_id, line) of a text file or of all files below a folder, decompressed by suffix (.bz2, .gz).
+
+    For jobs that need neither file names nor line numbers: nothing is shuffled, and ``line_id`` only tells lines apart.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+
+
 PARTITIONS_CONF = "spark.lexigraph.scanPartitions"
 
 

@@ -80,6 +80,7 @@ CASES = {
     "ingest_dumps": (J.ingest_dumps, S.INGEST_REPORT_SQL),
     "cross_lexicon_agreement": (J.cross_lexicon_agreement, S.CROSS_LEXICON_AGREEMENT_SQL),
     "resolved_textlinks_polysem": (J.resolved_textlinks_polysem, S.CLOSURE_RESOLVED_POLYSEMY_SQL),
+    "audit_lexicon": (J.audit_lexicon, S.LEXICON_AUDIT_SQL),
     "label_language_report": (J.label_language_report, S.LABEL_LANGUAGES_SQL),
 }
 
