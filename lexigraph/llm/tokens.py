@@ -15,7 +15,7 @@ import pyarrow as pa
 from lexigraph.llm.words import Block, Words, blocks, find_words, hash_words
 
 #: Different words remembered for each worker before the memory is emptied.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 2_000_000
 
 _tools: dict[int, WordTokenizer] = {}
 
