@@ -8,12 +8,13 @@ never has to be gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LexConfig
 from ..sources.triples import load_triples
 from .lines import prefilter_lines
+from .numbering import number_rows
 
 
 def mention_rows(textlinks: DataFrame, cfg: LexConfig) -> DataFrame:
@@ -109,11 +110,9 @@ def filter_unreliable(counts: DataFrame, key: str = "anchor", member: str = "lin
 
 
 def number_senses(counts: DataFrame, key: str = "anchor", member: str = "link") -> DataFrame:
-    """Number each key's members 1..k by member in code-point order."""
-    w = Window.partitionBy(key).orderBy(member)
-    return counts.where(F.col(member).isNotNull()).withColumn(
-        "sense_no", F.row_number().over(w).cast("bigint")
-    )
+    """Number each key's members 1..k by member in code-point order, across tasks where a key has many."""
+    numbered = number_rows(counts.where(F.col(member).isNotNull()), [key], [member])
+    return numbered.withColumn("sense_no", F.col("place") + 1).drop("place")
 
 
 def distinct_redirects(edges: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.sinks import materialize
 
 
-def number_rows(rows: DataFrame, group: list[str], order: list[str], place: str = "place",
+def number_rows(rows: DataFrame, group: list[str], order: list[str | Column], place: str = "place",
                 size: str | None = None) -> DataFrame:
     """Add the ``place`` of each row in its group, from 0 in the given order, and on request the
     group's ``size``.
@@ -19,29 +22,31 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str], place: str
     earlier tasks (one row for each) and the group's first number make places of them.  The sorted
     rows are written below the shared folder, so numbers stay the same when an executor is lost.
 
-    Nulls come first and form one group.  Rows alike in group and order are numbered in any order.
+    Nulls come first, unless the order says otherwise, and form one group.  Rows alike in group and order are numbered in any order.
     """
     spark = rows.sparkSession
     # Ranges are drawn from a first look at the rows: written once, they are not computed twice.
     given = materialize(rows, scratch_path(spark, "to-number"))
     ordered = given.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     numbered = materialize(ordered.withColumn("__at", F.monotonically_increasing_id()), scratch_path(spark, "numbered"))
-    task, within = F.shiftright("__at", 33), F.col("__at").bitwiseAND((1 << 33) - 1)
-    earlier = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = (numbered.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__n"))
-             .select("__task", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
-    firsts = numbered.groupBy(*group).agg(F.min("__at").alias("__at"), F.count(F.lit(1)).alias("__size"))
-
-    def counted(df: DataFrame) -> DataFrame:
-        """``__no``: the number of a row among all rows."""
-        return df.withColumn("__task", task).join(F.broadcast(tasks), "__task").withColumn("__no", F.col("__before") + within)
-
-    starts = counted(firsts).select(*(F.col(g).alias(f"__group{i}") for i, g in enumerate(group)),
-                                    F.col("__no").alias("__first"), "__size")
-    same = F.lit(True)
-    for i, g in enumerate(group):
-        same = same & F.col(g).eqNullSafe(F.col(f"__group{i}"))
-    found = counted(numbered)
-    found = found.join(starts, same) if group else found.join(F.broadcast(starts), same)
-    extra = {size: F.col("__size")} if size else {}
+    task = F.shiftright("__at", 33)
+    sizes = sorted(tuple(r) for r in numbered.groupBy(task.alias("task")).agg(F.count(F.lit(1))).collect())  # a row for each task
+    total = sum(n for _, n in sizes)
+    earlier = [(t, end - n) for (t, n), end in zip(sizes, accumulate(n for _, n in sizes), strict=True)]
+    before = F.broadcast(spark.createDataFrame(earlier, "__task long, __before long"))
+
+    def numbers(df: DataFrame, name: str) -> DataFrame:
+        """The number of a row among all rows."""
+        within = F.col("__at").bitwiseAND((1 << 33) - 1)
+        return df.withColumn("__task", task.cast("long")).join(before, "__task").withColumn(name, F.col("__before") + within)
+
+    found = numbers(numbered, "__no")
+    if group:
+        firsts = numbered.groupBy(*group).agg(F.min("__at").alias("__at"), F.count(F.lit(1)).alias("__size"))
+        names = [f"__group{i}" for i in range(len(group))]
+        starts = numbers(firsts, "__first").select(*(F.col(g).alias(n) for g, n in zip(group, names, strict=True)), "__first", "__size")
+        found = found.join(starts, reduce(Column.__and__, (found[g].eqNullSafe(starts[n]) for g, n in zip(group, names, strict=True))))
+    else:
+        found = found.withColumns({"__first": F.lit(0), "__size": F.lit(total)})
+    extra = {size: F.col("__size").cast("long")} if size else {}
     return found.withColumns({place: F.col("__no") - F.col("__first"), **extra}).select(*rows.columns, place, *extra)

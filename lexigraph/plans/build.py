@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LexConfig
+from ..functions.text import jtrim
 from ..operators import anchors as A
 from ..operators import graph as G
 from ..operators import ontolex as O
 from ..operators import relations as R
 from ..operators.documents import turtle_documents
+from ..operators.lines import prefilter_lines
 from ..sources import sinks
 from ..sources.lines import read_line_files
 from . import lexicons as X
@@ -111,24 +113,24 @@ def build_files(spark: SparkSession, out_dir: str, cfg: LexConfig, work_dir: str
 
 # --- sample report -------------------------------------------------------------------------------
 
-def _first_groups(triples: DataFrame, n: int = 1, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Triples of the first ``n`` groups (by key), optionally only groups whose
-    size lies in [lo, hi]."""
-    t = triples
-    if lo is not None:
-        sizes = t.groupBy("group_key").agg(F.count(F.lit(1)).alias("__n"))
-        keys = sizes.where(F.col("__n").between(lo, hi)).select("group_key")
-    else:
-        keys = t.select("group_key").distinct()
-    keys = keys.orderBy("group_key").limit(n)
-    return t.join(F.broadcast(keys), "group_key", "left_semi")
+def _first_group(triples: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Triples of the first group (by key) whose size lies in [lo, hi]."""
+    sizes = triples.groupBy("group_key").agg(F.count(F.lit(1)).alias("n"))
+    key = sizes.where(F.col("n").between(lo, hi)).select("group_key").orderBy("group_key").limit(1)
+    return triples.join(F.broadcast(key), "group_key", "left_semi")
 
 
-def _input_doc(lines: DataFrame, lexicon: str) -> DataFrame:
-    return lines.groupBy("group_key").agg(
-        F.array_join(F.array_sort(F.collect_list("line")), "\n").alias("document")
-    ).select(F.lit(lexicon).alias("lexicon"), F.lit("input").alias("side"),
-             F.col("group_key").cast("string").alias("group_key"), "document")
+def _input_doc(dump: DataFrame, rows: DataFrame, lexicon: str) -> DataFrame:
+    """The stored lines of a few rows (line_id, group_key), one document for each group."""
+    lines = dump.join(F.broadcast(rows.withColumn("group_key", F.col("group_key").cast("string"))), "line_id")
+    return lines.groupBy("group_key").agg(F.array_join(F.array_sort(F.collect_list(jtrim("line"))), "\n").alias("document")).select(
+        F.lit(lexicon).alias("lexicon"), F.lit("input").alias("side"), "group_key", "document")
+
+
+def _first_of_three(edges: DataFrame, key: str) -> DataFrame:
+    """(line_id, group_key) of the first group with exactly three edges."""
+    three = G.filter_group_size(edges, key, 3, 3)
+    return G.sample_groups(three, 1, key).select("line_id", F.col(key).alias("group_key"))
 
 
 def _output_doc(triples: DataFrame, lexicon: str, cfg: LexConfig) -> DataFrame:
@@ -138,7 +140,7 @@ def _output_doc(triples: DataFrame, lexicon: str, cfg: LexConfig) -> DataFrame:
 
 
 def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
-    """Sample inputs (raw statements) and outputs (Turtle) of each lexicon.
+    """Sample inputs (lines as they are stored) and outputs (Turtle) of each lexicon.
 
     Inputs: the first label line; the first disambiguation page and redirect
     target with exactly three edges; the first ten mentions.  Outputs: the first
@@ -147,42 +149,21 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
     """
     parts: list[DataFrame] = []
     if dumps.labels is not None:
-        labels = R.labels_of(dumps.labels)
-        lab = G.export_lines(labels.select(
-            "line_id", F.col("resource").alias("s"), F.lit(cfg.label_predicate).alias("p"),
-            F.col("label").alias("o"), F.lit("literal").alias("o_kind"),
-            F.lit(None).cast("string").alias("o_lang"), F.lit(None).cast("string").alias("o_datatype")),
-            keep=["line_id"])
-        first = lab.orderBy("line_id").limit(1).withColumnRenamed("line_id", "group_key")
-        parts.append(_input_doc(first, "labels_lex_entries"))
         # Every group's graph depends on its own rows only, so each sample group
         # is picked from a small key table first and only its graph is built.
-        first_label = labels.orderBy("line_id").limit(1)
-        parts.append(_output_doc(X.label_lexicon_triples(None, cfg, labels=first_label),
-                                 "labels_lex_entries", cfg))
+        labels = R.labels_of(dumps.labels)
+        first = labels.orderBy("line_id").limit(1)
+        parts.append(_input_doc(dumps.labels, first.select("line_id", F.col("line_id").alias("group_key")), "labels_lex_entries"))
+        parts.append(_output_doc(X.label_lexicon_triples(None, cfg, labels=first), "labels_lex_entries", cfg))
         if dumps.disambiguations is not None:
             edges = R.disambiguation_edges(dumps.disambiguations, cfg)
-            three = G.filter_group_size(edges, "page", 3, 3)
-            keys = three.select(F.col("page").alias("group_key")).distinct().orderBy("group_key").limit(1)
-            rows = three.join(F.broadcast(keys), three["page"] == keys["group_key"]).select(
-                "group_key", F.concat_ws(" ", F.concat(F.lit("<"), F.col("page"), F.lit(">")),
-                                         F.lit(f"<{cfg.disambiguates_predicate}>"),
-                                         F.concat(F.lit("<"), F.col("target"), F.lit("> ."))).alias("line"))
-            parts.append(_input_doc(rows, "disambig_polysem"))
-            labelled = labels.select(F.col("resource").alias("page")).distinct()
-            page = edges.join(labelled, "page", "left_semi").select("page").distinct().orderBy("page").limit(1)
-            one_page = edges.join(F.broadcast(page), "page", "left_semi")
-            parts.append(_output_doc(O.emit_disambiguations(R.disambig_senses(one_page, labels), cfg),
+            parts.append(_input_doc(dumps.disambiguations, _first_of_three(edges, "page"), "disambig_polysem"))
+            labelled = edges.join(labels.select(F.col("resource").alias("page")).distinct(), "page", "left_semi")
+            parts.append(_output_doc(O.emit_disambiguations(R.disambig_senses(G.sample_groups(labelled, 1, "page"), labels), cfg),
                                      "disambig_polysem", cfg))
         if dumps.redirects is not None:
             edges = R.redirects_of(dumps.redirects)
-            three = G.filter_group_size(edges, "target", 3, 3)
-            keys = three.select(F.col("target").alias("group_key")).distinct().orderBy("group_key").limit(1)
-            rows = three.join(F.broadcast(keys), three["target"] == keys["group_key"]).select(
-                "group_key", F.concat_ws(" ", F.concat(F.lit("<"), F.col("source"), F.lit(">")),
-                                         F.lit(f"<{cfg.redirects_predicate}>"),
-                                         F.concat(F.lit("<"), F.col("target"), F.lit("> ."))).alias("line"))
-            parts.append(_input_doc(rows, "redirects_syn"))
+            parts.append(_input_doc(dumps.redirects, _first_of_three(edges, "target"), "redirects_syn"))
             target = R.redirect_words(edges, labels).select("target").distinct().orderBy("target").limit(1)
             one_target = edges.join(F.broadcast(target), "target", "left_semi")
             parts.append(_output_doc(O.emit_redirect_synsets(
@@ -190,23 +171,17 @@ def example_report(dumps: X.Dumps, cfg: LexConfig) -> DataFrame:
     if dumps.textlinks is not None:
         t = X.textlink_tables(dumps.textlinks, cfg)
         mentions = t.pairs.select("mention").orderBy("mention").limit(10)
-        stmts = t.rows.join(F.broadcast(mentions), "mention", "left_semi").select(
-            F.lit("mentions").alias("group_key"),
-            F.concat_ws(" ", F.concat(F.lit("<"), F.col("mention"), F.lit(">")),
-                        F.when(F.col("anchor").isNotNull(),
-                               F.concat(F.lit(f"<{cfg.anchor_predicate}> \""), F.col("anchor"), F.lit('"')))
-                        .otherwise(F.concat(F.lit(f"<{cfg.link_predicate}> <"), F.col("link"), F.lit(">"))),
-                        F.lit(".")).alias("line"))
-        parts.append(_input_doc(stmts, "textlinks"))
+        subject = F.split(jtrim("line"), r"[ \t]+", 2)[0]
+        lines = prefilter_lines(dumps.textlinks, [cfg.anchor_predicate, cfg.link_predicate]).select("line_id", subject.alias("subject"))
+        named = mentions.select(F.concat(F.lit("<"), "mention", F.lit(">")).alias("subject"))
+        stored = lines.join(F.broadcast(named), "subject", "left_semi").select("line_id", F.lit("mentions").alias("group_key"))
+        parts.append(_input_doc(dumps.textlinks, stored, "textlinks"))
         plain = cfg.with_filter(False)
         poly = O.emit_polysemy(X.textlinks_polysemy(None, None, plain, t), plain)
         syn = O.emit_synsets(X.textlinks_synonyms(None, plain, t), plain)
-        parts.append(_output_doc(_first_groups(poly, 1, 21, 49), "textlinks_polysem", cfg))
-        parts.append(_output_doc(_first_groups(syn, 1, 21, 49), "textlinks_syn", cfg))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(_output_doc(_first_group(poly, 21, 49), "textlinks_polysem", cfg))
+        parts.append(_output_doc(_first_group(syn, 21, 49), "textlinks_syn", cfg))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- restartable text-link build ----------------------------------------------------------------

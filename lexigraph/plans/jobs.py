@@ -404,7 +404,9 @@ def disambiguation_triple_sets(spark: SparkSession, data_dir: str, cfg: LexConfi
 
 def sample_polysemy_groups(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
                            n: int = 10) -> DataFrame:
-    return G.sample_groups(polysemy_triples(spark, data_dir, cfg), n)
+    """All triples of the first ``n`` words of the anchor lexicon; only their graphs are built."""
+    few = G.sample_groups(anchor_target_counts(spark, data_dir, cfg), n, "anchor")
+    return O.emit_polysemy(X.polysemy_from_counts(few, R.redirects_of(_redirects(spark, data_dir)), cfg.frequency_filter), cfg)
 
 
 def flatten_disambiguation_graphs(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -557,32 +559,33 @@ def lexicon_senses(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_
     return spark.read.parquet(path).select("lexicon", "word", "sense_no", "target", "freq")
 
 
+def _lexicon_row(name: str, words, senses, synonym_edges=None):
+    """Aggregates of one row of the lexicon statistics."""
+    edges = F.coalesce(F.sum(synonym_edges), F.lit(0)) if synonym_edges is not None else F.lit(0)
+    return F.lit(name).alias("lexicon"), words.alias("words"), senses.alias("senses"), edges.cast("bigint").alias("synonym_edges")
+
+
 def lexicon_stats(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
     """Words, senses and synonym edges of every lexicon (filters off)."""
-    cfg = cfg.with_filter(False)
-    zero = F.lit(0).cast("bigint")
-    lab = labels_lex_entries(spark, data_dir, cfg, write=False).agg(
-        F.count_distinct("headword").alias("words"),
-        F.count_distinct("label", "resource").alias("senses")).select(
-        F.lit("labels_lex_entries").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
-    red = redirects_syn(spark, data_dir, cfg, write=False).agg(
-        F.count_distinct("word").alias("words"), F.count(F.lit(1)).alias("senses"),
-        F.coalesce(F.sum(F.size("synonyms")), F.lit(0)).cast("bigint").alias("synonym_edges")).select(
-        F.lit("redirects_syn").alias("lexicon"), "words", "senses", "synonym_edges")
-    dis = disambig_polysem(spark, data_dir, cfg, write=False).agg(
-        F.count_distinct("page_headword").alias("words"), F.count(F.lit(1)).alias("senses")).select(
-        F.lit("disambig_polysem").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
+    cfg, rows = cfg.with_filter(False), F.count(F.lit(1))
+
+    def synonyms(name: str, members: DataFrame) -> DataFrame:
+        """Every word of a set has the set's other words for synonyms; no list of them is built."""
+        sizes = members.groupBy("target").agg((rows - 1).alias("others"))
+        return members.join(sizes, "target").agg(*_lexicon_row(name, F.count_distinct("word"), rows, F.col("others")))
+
     tables = _tl(spark, data_dir, cfg)
     poly = X.textlinks_polysemy(None, _redirects(spark, data_dir), cfg, tables)
-    pol = poly.agg(
-        F.count_distinct("word").alias("words"),
-        F.count_distinct(F.when(F.col("sense_no").isNotNull(), F.col("word")), F.col("sense_no")).alias("senses"),
-    ).select(F.lit("textlinks_polysem").alias("lexicon"), "words", "senses", zero.alias("synonym_edges"))
-    syn = X.textlinks_synonyms(None, cfg, tables).agg(
-        F.count_distinct("word").alias("words"), F.count(F.lit(1)).alias("senses"),
-        F.coalesce(F.sum(F.size("synonyms")), F.lit(0)).cast("bigint").alias("synonym_edges")).select(
-        F.lit("textlinks_syn").alias("lexicon"), "words", "senses", "synonym_edges")
-    return lab.unionByName(red).unionByName(dis).unionByName(pol).unionByName(syn)
+    counted = F.count_distinct(F.when(F.col("sense_no").isNotNull(), F.col("word")), F.col("sense_no"))
+    parts = [
+        labels_lex_entries(spark, data_dir, cfg, write=False).agg(
+            *_lexicon_row("labels_lex_entries", F.count_distinct("headword"), F.count_distinct("label", "resource"))),
+        synonyms("redirects_syn", R.redirect_words(*_redirects_labels(spark, data_dir))),
+        disambig_polysem(spark, data_dir, cfg, write=False).agg(*_lexicon_row("disambig_polysem", F.count_distinct("page_headword"), rows)),
+        poly.agg(*_lexicon_row("textlinks_polysem", F.count_distinct("word"), counted)),
+        synonyms("textlinks_syn", A.count_target_anchors(tables.rows, tables.pairs).select(F.col("link").alias("target"), F.col("anchor").alias("word"))),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def headword_index(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:

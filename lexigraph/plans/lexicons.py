@@ -16,6 +16,7 @@ from ..functions.text import headword, qualifier
 from ..operators import anchors as A
 from ..operators import ontolex as O
 from ..operators import relations as R
+from ..operators.numbering import number_rows
 
 POLYSEM_COLUMNS = ["word", "sense_no", "raw_target", "target", "freq"]
 SYN_COLUMNS = ["target", "word", "freq", "synonyms"]
@@ -101,31 +102,22 @@ def polysemy_from_counts(counts: DataFrame, redirect_edges: DataFrame | None,
     """Numbered senses from (anchor, link, freq) counts, link NULL for unlinked
     mentions.
 
-    One shuffle on the anchor serves the count totals, the optional filter and
-    the numbering (all windows share the anchor partitioning).  Redirects are
-    resolved one hop after numbering; an anchor never linked keeps one row with
-    NULL sense.
+    Senses are numbered across tasks, so an anchor with very many targets is no
+    task of its own.  Unlinked mentions come last: an anchor whose only count is
+    theirs was never linked and keeps one row with NULL sense.  Redirects are
+    resolved one hop after numbering.
     """
-    w = Window.partitionBy("anchor")
-    c = counts.withColumn("__n", F.count("link").over(w)).withColumn(
-        "__total", F.sum(F.when(F.col("link").isNotNull(), F.col("freq"))).over(w)
-    )
-    linked_ok = F.col("link").isNotNull()
     if filter_on:
-        linked_ok = linked_ok & A.reliable("freq", "__total", "__n")
-    kept = c.where(linked_ok | (F.col("link").isNull() & (F.col("__n") == 0)))
-    numbered = kept.withColumn(
-        "sense_no",
-        F.when(F.col("link").isNotNull(),
-               F.row_number().over(w.orderBy(F.col("link").asc_nulls_last())).cast("bigint")),
-    ).select(
-        F.col("anchor").alias("word"), "sense_no", F.col("link").alias("raw_target"),
-        F.when(F.col("link").isNotNull(), F.col("freq")).alias("freq"),
-    )
+        counts = A.filter_unreliable(counts).select("anchor", "link", "freq").unionByName(counts.where("link is null"))
+    numbered = number_rows(counts, ["anchor"], [F.col("link").asc_nulls_last()], size="n")
+    linked = F.col("link").isNotNull()
+    senses = numbered.where(linked | (F.col("n") == 1)).select(
+        F.col("anchor").alias("word"), F.when(linked, F.col("place") + 1).alias("sense_no"),
+        F.col("link").alias("raw_target"), F.when(linked, F.col("freq")).alias("freq"))
     if redirect_edges is None:
-        resolved = numbered.withColumn("target", F.col("raw_target"))
+        resolved = senses.withColumn("target", F.col("raw_target"))
     else:
-        resolved = A.resolve_redirects(numbered, redirect_edges)
+        resolved = A.resolve_redirects(senses, redirect_edges)
     return resolved.select(*POLYSEM_COLUMNS)
 
 

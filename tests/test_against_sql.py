@@ -6,8 +6,11 @@ N-Triples grammar, so every comparison checks the Spark loader too.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from lexigraph.operators.graph import TRIPLE
 from lexigraph.plans import expected_sql as S
 from lexigraph.plans import jobs as J
 from tests.compare import diff, duck_rows, spark_rows
@@ -93,6 +96,12 @@ def test_job_matches_statement(spark, sf001, name):
     assert got == want, diff(got, want)
 
 
+def test_sampled_groups_are_whole(spark, sf001):
+    want = Counter({r: n for r, n in duck_rows(S.EMIT_POLYSEMY_SQL, sf001, ["group_key", *TRIPLE]).items()})
+    first = sorted({r[0] for r in want})[:10]
+    assert spark_rows(J.sample_polysemy_groups(spark, sf001).select("group_key", *TRIPLE)) == Counter({r: n for r, n in want.items() if r[0] in first})
+
+
 @pytest.mark.parametrize("name", ["load_triples", "textlinks_polysem", "quarantine_lines"])
 def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]

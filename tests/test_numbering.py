@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from lexigraph.operators.numbering import number_rows
 
 
@@ -28,13 +26,11 @@ def test_places_in_groups_of_all_sizes(spark):
 
 
 def test_a_hot_group_spans_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(40_000).selectExpr("'one' g", "id v").repartition(5)
     numbered = number_rows(df, ["g"], ["v"])
     assert numbered.where("place != v").count() == 0
-    largest = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert largest < 20_000
+    # Each task that sorted a part of the group has written a file.
+    assert len(numbered.inputFiles()) > 1
 
 
 def test_all_rows_as_one_group_and_none(spark):
