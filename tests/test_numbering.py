@@ -27,7 +27,10 @@ def test_places_in_groups_of_all_sizes(spark):
 
 def test_a_hot_group_spans_tasks(spark):
     df = spark.range(40_000).selectExpr("'one' g", "id v").repartition(5)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # rows as few as these would else be sorted in one task
+    spark.conf.set(merged, "false")
     numbered = number_rows(df, ["g"], ["v"])
+    spark.conf.unset(merged)
     assert numbered.where("place != v").count() == 0
     # Each task that sorted a part of the group has written a file.
     assert len(numbered.inputFiles()) > 1
