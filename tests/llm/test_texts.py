@@ -105,24 +105,27 @@ def test_prefix_tree_finds_all_similar_sets():
         assert set(tree.similar(s, lambda place: False)) == want
 
 
-def test_leading_parts_lose_no_similar_set():
+def test_parities_lose_no_similar_set():
     draw = np.random.default_rng(2)
-    base = np.unique(draw.integers(0, 1 << 40, 90)).astype(np.uint64)
+    base = np.unique(draw.integers(0, 1 << 62, 900)).astype(np.uint64)
     sets = [np.sort(draw.choice(base, draw.integers(1, len(base)), replace=False)) for _ in range(200)]
-    parts = similar_texts.PrefixTree([similar_texts.leading(s) for s in sets], [len(s) for s in sets])
     for s in sets:
-        want = {i for i, t in enumerate(sets) if 4 * len(np.intersect1d(s, t)) >= 3 * len(np.union1d(s, t))}
-        found = set(parts.similar(similar_texts.leading(s), lambda place: False, len(s)))
-        assert want <= found
-        assert len(found) < len(sets)
+        near = [bool(similar_texts.may_link(len(s), similar_texts.parity(s), np.array([len(t)]), similar_texts.parity(t)[None])[0]) for t in sets]
+        want = [4 * len(np.intersect1d(s, t)) >= 3 * len(np.union1d(s, t)) for t in sets]
+        assert all(n for n, w in zip(near, want) if w)
+        assert sum(near) < len(sets) / 2
 
 
 def test_large_hub_is_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "HUB_ROWS", 4)
-    base = [f"w{i}" for i in range(60)]
+    draw = random.Random(9)
+    base, passage = [f"w{i}" for i in range(60)], [f"p{i}" for i in range(30)]
     rows = [(i, " ".join([*base[:i], "edit", *base[i + 1:]])) for i in range(0, 60, 2)]
+    # These share a passage and no more, but for two of them.
+    rows += [(100 + i, " ".join([*passage, *(f"x{draw.randrange(10**6)}" for _ in range(30))])) for i in range(30)]
+    rows.append((200, rows[-1][1] + " more"))
     got = by_key(similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert {c for _, c in got.values()} == {0}
+    assert {i: c for i, (_, c) in got.items()} == {i: 0 if i < 100 else 129 if i == 200 else i for i, _ in rows}
 
 
 def test_repeats_are_removed_exactly(docs):
