@@ -55,11 +55,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trusted_ratio(spark: SparkSession, docs: DataFrame, sf_dir: str) -> rules.NgramRatio:
-    """The n-gram ratio of documents labelled good and not toxic to all documents."""
+    """The n-gram ratio of documents labelled good and not toxic to all documents.
+
+    Labels grow with the documents, so they are joined in one way for all sizes; where they are few against
+    the documents, Spark filters these before they are shuffled.
+    """
     good = (spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0")
             .select(F.col("doc_id").alias("_good_id")).distinct())
-    return rules.fit_ratio(docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good_id"), "left"),
-                           F.col("_good_id").isNotNull())
+    return rules.fit_ratio(docs, docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("_good_id")))
 
 
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,21 +37,23 @@ def _hashes(docs: DataFrame, text: str) -> DataFrame:
             .withColumn("_pairs", _joined("_hashes", "_hashes", 1)))
 
 
-def fit_ratio(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = 1 << 14) -> NgramRatio:
+def _ngram_counts(docs: DataFrame, text: str, buckets: int) -> dict[int, int]:
+    """How many words and word pairs of all texts fall into each bucket."""
+    hashes = _hashes(docs.select(text), text).select(F.explode(F.concat("_hashes", "_pairs")).alias("hash"))
+    counted = hashes.groupBy(F.col("hash").bitwiseAND(buckets - 1).cast("int").alias("bucket")).count()
+    return {r["bucket"]: r["count"] for r in counted.collect()}
+
+
+def fit_ratio(docs: DataFrame, trusted: DataFrame, text: str = "text", buckets: int = 1 << 14) -> NgramRatio:
     """Count the n-grams of all texts and of the trusted ones, each plus one, and compare their shares.
 
     ``buckets`` is a power of two.
     """
-    counted = (_hashes(docs.select(text, trusted.alias("_trusted")), text)
-               .select("_trusted", F.explode(F.concat("_hashes", "_pairs")).alias("hash"))
-               .groupBy(F.col("hash").bitwiseAND(buckets - 1).cast("int").alias("bucket")).agg(F.count("*").alias("all"), F.count_if(F.coalesce("_trusted", F.lit(False))).alias("good"))
-               .collect())
-    found = {r["bucket"]: (r["all"], r["good"]) for r in counted}
-    total, good = (sum(c[k] for c in found.values()) + buckets for k in (0, 1))
-    if good == buckets:
+    every, good = _ngram_counts(docs, text, buckets), _ngram_counts(trusted, text, buckets)
+    if not good:
         return NgramRatio((0.0,) * buckets)
-    pairs = (found.get(b, (0, 0)) for b in range(buckets))
-    return NgramRatio(tuple(math.log((g + 1) / good) - math.log((a + 1) / total) for a, g in pairs))
+    n_every, n_good = sum(every.values()) + buckets, sum(good.values()) + buckets
+    return NgramRatio(tuple(math.log((good.get(b, 0) + 1) / n_good) - math.log((every.get(b, 0) + 1) / n_every) for b in range(buckets)))
 
 
 def judge(docs: DataFrame, ratio: NgramRatio, text: str = "text", least: float = -0.1) -> DataFrame:

@@ -41,7 +41,7 @@ def by_key(df) -> dict:
 
 
 def test_rules_count_what_they_say(docs):
-    got = by_key(rules.judge(docs, rules.fit_ratio(docs, F.col("doc_id") < 60)).select(
+    got = by_key(rules.judge(docs, rules.fit_ratio(docs, docs.where("doc_id < 60"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
     for i, text in enumerate(made_up_texts()):
         w, covered = WORD.findall(text or ""), set()
@@ -59,7 +59,7 @@ def test_rules_reject_unlike_texts(spark):
     good = [(i, " ".join(random.Random(i).choices(["the", "cat", "sat", "on", "a", "mat"], k=40))) for i in range(50)]
     odd = [(100 + i, " ".join(random.Random(i).choices(["$$", "%%", "&&", "||", "##", "<<"], k=40))) for i in range(5)]
     df = spark.createDataFrame(good + odd, "doc_id long, text string")
-    kept = by_key(rules.judge(df, rules.fit_ratio(df, F.col("doc_id") < 100)).select("doc_id", "ratio", "kept"))
+    kept = by_key(rules.judge(df, rules.fit_ratio(df, df.where("doc_id < 100"))).select("doc_id", "ratio", "kept"))
     assert max(kept[i][0] for i, _ in odd) < min(kept[i][0] for i, _ in good)
     assert not any(kept[i][1] for i, _ in odd)
 
@@ -304,6 +304,22 @@ def test_passages_with_many_edits(spark):
     assert min(found[kind] / 40 for kind in kinds) >= 0.9, found
 
 
+def test_long_edited_edges_belong_to_a_passage(spark):
+    # The edits are made up for this test: beside 40 equal words, every fifth word of 400 on each side differs.
+    draw = random.Random(11)
+
+    def fresh(n: int) -> list[str]:
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    edge, core, other = fresh(400), fresh(40), fresh(400)
+    one, two = ([*edge, *core, *other], [*(fresh(1)[0] if i % 5 == 2 else w for i, w in enumerate(edge)), *core,
+                                         *(fresh(1)[0] if i % 5 == 2 else w for i, w in enumerate(other))])
+    rows = [(1, " ".join(fresh(30) + one + fresh(700))), (2, " ".join(fresh(900) + two + fresh(10)))]
+    [found] = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (found.doc_id, found.other_id) == (2, 1)
+    assert abs(found.start - 900) < 5 and abs(found.end - 1740) < 5 and abs(found.other_start - 30) < 5 and abs(found.other_end - 870) < 5
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_equal_the_reference_encoder(spark, docs):
     import sentencepiece
@@ -320,6 +336,6 @@ def test_pieces_equal_the_reference_encoder(spark, docs):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, size long")
-    results = [rules.judge(none, rules.fit_ratio(none, F.lit(True))), similar_texts.similar_groups(none), repeats.remove_repeats(none),
+    results = [rules.judge(none, rules.fit_ratio(none, none)), similar_texts.similar_groups(none), repeats.remove_repeats(none),
                secrets.find_secrets(none, secrets.fit(none)), mixing.mix(none), katz.score_documents(none, F.lit(True)), passages.shared_passages(none)]
     assert [r.count() for r in results] == [0] * len(results)
