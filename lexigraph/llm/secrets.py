@@ -160,7 +160,7 @@ def _windows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Record
             text_of = np.searchsorted(scan.words.first, at, "right") - 1
             at = at[(at >= 0) & (at + WINDOW <= scan.words.first[np.minimum(text_of + 1, len(block))])]
             take = at[:, None] + np.arange(WINDOW)
-            xs.append(x[take].reshape(len(at), -1))
+            xs.append(x[take].reshape(len(at), WINDOW * N_FEATURES))
             ys.append(y[take])
         x, y = np.concatenate(xs or [np.zeros((0, WINDOW * N_FEATURES))]), np.concatenate(ys or [np.zeros((0, WINDOW))])
         yield pa.RecordBatch.from_arrays([pa.array([r.astype(np.float32).tobytes() for r in x], pa.binary()),
