@@ -26,7 +26,7 @@ from ..operators import ontolex as O
 from ..operators import relations as R
 from ..session import output_root, scratch_path
 from ..sources import sinks
-from ..sources.lines import spread
+from ..sources.lines import read_line_files, spread
 from ..sources.triples import classify_lines, load_triples, quarantine
 from . import lexicons as X
 
@@ -466,18 +466,40 @@ def anchor_link_probability(spark: SparkSession, data_dir: str, cfg: LexConfig =
     return K.link_probability(forms, spark.read.parquet(os.path.join(data_dir, "article_text.parquet")))
 
 
+def _annotated(spark: SparkSession, data_dir: str, cfg: LexConfig, min_probability: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The annotations of all articles, the resources that their forms name, and the mention pairs."""
+    articles = spark.read.parquet(os.path.join(data_dir, "article_text.parquet"))
+    pairs = sinks.materialize(mention_pairs(spark, data_dir, cfg), _table(spark, "mention_pairs"))
+    forms = sinks.materialize(K.linked_forms(pairs), _table(spark, "linked_forms"))
+    often = K.link_probability(forms, articles).where(F.col("link_probability") >= min_probability).select("surface")
+    targets = K.form_targets(pairs, R.redirects_of(_redirects(spark, data_dir))).join(often, "surface")
+    targets = sinks.materialize(targets, _table(spark, "form_targets"))
+    return K.annotate(articles, sinks.materialize(K.likeliest(targets), _table(spark, "form_meanings"))), targets, pairs
+
+
 def annotate_articles(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
                       min_probability: float = 0.05) -> DataFrame:
     """Mark the surface forms in every article and name the resource that each most likely means.
 
     Only forms are marked that are links in at least ``min_probability`` of the places where they occur.
     """
-    articles = spark.read.parquet(os.path.join(data_dir, "article_text.parquet"))
-    pairs = sinks.materialize(mention_pairs(spark, data_dir, cfg), _table(spark, "mention_pairs"))
-    forms = sinks.materialize(K.linked_forms(pairs), _table(spark, "linked_forms"))
-    often = K.link_probability(forms, articles).where(F.col("link_probability") >= min_probability).select("surface")
-    meanings = K.form_meanings(pairs, R.redirects_of(_redirects(spark, data_dir))).join(often, "surface")
-    return K.annotate(articles, sinks.materialize(meanings, _table(spark, "form_meanings")))
+    return _annotated(spark, data_dir, cfg, min_probability)[0]
+
+
+def link_in_context(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG,
+                    min_probability: float = 0.05) -> DataFrame:
+    """Mark the surface forms in every article and give each the meaning that fits the article's other words best."""
+    from ..operators.ranks import article_links
+    annotations, targets, pairs = _annotated(spark, data_dir, cfg, min_probability)
+    links = article_links(pairs, R.redirects_of(_redirects(spark, data_dir)))
+    return K.link_in_context(sinks.materialize(annotations, _table(spark, "annotations")), targets, links)
+
+
+def related_resources(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each resource, the ``k`` others that articles most often link together with it."""
+    from ..operators.ranks import article_links
+    from ..operators.related import related_resources as f
+    return f(article_links(mention_pairs(spark, data_dir, cfg), R.redirects_of(_redirects(spark, data_dir))), k, min_shared)
 
 
 def resource_ranks(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -641,6 +663,25 @@ def cross_lexicon_agreement(spark: SparkSession, data_dir: str, cfg: LexConfig =
     return source_agreement(index.unionByName(anchors))
 
 
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """The words of a published N-Triples lexicon, with their senses, meanings, topics, use counts and synonyms."""
+    from ..operators.published import lexicon_words
+    triples = load_triples(read_line_files(spark, path), keep=[])
+    return lexicon_words(sinks.materialize(triples, _table(spark, "lexicon-triples")))
+
+
+def release_sense_numbers(spark: SparkSession, textlink_dump: DataFrame, path: str, last: str | None = None,
+                          cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Number the senses of a text-link dump for release, and keep the numbers at ``path`` for the next one.
+
+    ``last`` is the path that the last release was kept at; without it all senses are new.
+    """
+    from ..operators.published import keep_sense_numbers
+    counts = A.count_anchor_targets(A.pair_mentions(A.mention_rows(textlink_dump, cfg)))
+    counts = sinks.materialize(counts, _table(spark, "release-counts"))
+    return sinks.materialize(keep_sense_numbers(counts, last and spark.read.parquet(last)), path)
+
+
 # --- approximate reports ------------------------------------------------------------------------------
 
 def approx_anchor_variety(spark: SparkSession, data_dir: str, cfg: LexConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,159 +1,156 @@
 """Incremental lexicon jobs over dump lines that arrive as a stream.
 
 Lines arrive in batches of any size; the statements of one mention may arrive in
-different batches.  A mention's pairing (smallest anchor, smallest link) is kept
-in Spark's state store by ``applyInPandasWithState``; when a late line changes a
-mention, the operator emits a retraction of the old pairing and the new pairing,
-so downstream counts are plain sums of signed deltas.
-
-The running counts advance by one Parquet version per micro-batch (previous
-version plus the batch's deltas), so a batch costs the size of the current counts.
-A batch replayed after a restart rebuilds and overwrites its own version from the
-same inputs: together with the query checkpoint this gives exactly-once results.
+different batches.  Spark's state store keeps the statements of each mention with
+the time of their batch.  From them a batch derives how it changed the mention: the
+old pairing is taken back, the new one is added, and counts are sums of such changes.
+
+Counts and lexicons are kept in buckets of their key.  A batch writes only the buckets
+that it changes, into its own folder.  A batch repeated after a restart writes its
+folder anew from the same inputs: together with the query checkpoint each mention
+counts exactly once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..config import LexConfig
 from ..operators import anchors as A
 from ..operators import relations as R
 from ..plans import lexicons as X
+from ..session import scratch_path
+from ..sources import sinks
 from ..sources.triples import classify_lines
 from . import sources as S
-from .state import (PAIR_DELTA_SCHEMA, PAIR_STATE_SCHEMA, USE_DELTA_SCHEMA, USE_STATE_SCHEMA,
-                    pair_deltas, use_deltas)
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
-    q = (query_df.writeStream.foreachBatch(sink).outputMode("append")
+def _run(query_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    q = (query_df.writeStream.foreachBatch(sink).outputMode(mode)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def anchor_count_deltas(lines: DataFrame, cfg: LexConfig) -> DataFrame:
-    """Streaming (anchor, link, delta) rows from streaming text-link lines."""
-    rows = A.mention_rows(lines, cfg)
-    return rows.groupBy("mention").applyInPandasWithState(
-        pair_deltas, PAIR_DELTA_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _statements(lines: DataFrame, cfg: LexConfig) -> DataFrame:
+    """Of each mention in a batch, all its statements so far (``new``) and those of earlier batches (``old``)."""
+    now = F.current_timestamp()  # the same for all rows of a batch, also when the batch is repeated
+    said = (A.mention_rows(lines, cfg).withColumn("at", now).groupBy("mention")
+            .agg(F.collect_list(F.struct("at", "anchor", "link")).alias("new")).withColumn("now", now))
+    return said.select("new", F.filter("new", lambda x: x["at"] != F.col("now")).alias("old"))
 
 
-def target_use_deltas(lines: DataFrame, cfg: LexConfig) -> DataFrame:
-    """Streaming (link, anchor, delta) rows from streaming text-link lines."""
-    rows = A.mention_rows(lines, cfg)
-    return rows.groupBy("mention").applyInPandasWithState(
-        use_deltas, USE_DELTA_SCHEMA, USE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _smallest(statements: str, name: str) -> Column:
+    return F.array_min(F.transform(statements, lambda x: x[name]))
 
 
-def counts_from_deltas(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """Current counts: the sum of all signed deltas per key, zero sums dropped."""
-    return deltas.groupBy(*keys).agg(F.sum("delta").alias("freq")).where(F.col("freq") != 0)
+def anchor_count_changes(lines: DataFrame, cfg: LexConfig) -> DataFrame:
+    """Streaming (anchor, link, change): each changed mention leaves its old pair and joins its new one."""
+    pairs = [F.struct(_smallest(side, "anchor").alias("anchor"), _smallest(side, "link").alias("link"), F.lit(by).cast("long").alias("change"))
+             for side, by in (("old", -1), ("new", 1))]
+    return _statements(lines, cfg).select(F.inline(F.array(*pairs))).where("anchor is not null")
+
+
+def target_use_changes(lines: DataFrame, cfg: LexConfig) -> DataFrame:
+    """Streaming (link, anchor, change): all anchor statements of a mention count for its smallest link."""
+    sides = [F.struct(_smallest(side, "link").alias("link"), F.transform(side, lambda x: x["anchor"]).alias("anchors"), F.lit(by).cast("long").alias("change"))
+             for side, by in (("old", -1), ("new", 1))]
+    uses = _statements(lines, cfg).select(F.inline(F.array(*sides))).where("link is not null")
+    return uses.select("link", F.explode("anchors").alias("anchor"), "change").where("anchor is not null")
 
 
 class RunningCounts:
-    """Counts kept as one Parquet version per micro-batch.
+    """Counts of pairs of words and links, and a lexicon made from them, in buckets of the pair's first column.
 
-    Version ``b`` is version ``b - 1`` plus the signed deltas of batch ``b``, so a
-    batch costs the size of the current counts, not of the whole stream so far.
-    A batch replayed after a restart rebuilds its own version from the same two
-    inputs and overwrites it, which keeps the counts exactly-once.
+    Below ``root``, each batch has a folder with the buckets that it changed; the newest folder that holds a bucket is
+    valid.  Pairs whose count falls to zero stay as rows, so a bucket never goes back to an older folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.root, self.keys = spark, root, keys
-        self.schema = ", ".join(f"{k} string" for k in keys) + ", freq long"
-
-    def _path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"version={batch_id}")
-
-    def _read(self, batch_id: int) -> DataFrame | None:
-        fs, p = _fs(self.spark, self._path(batch_id))
-        if not fs.exists(p):
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._path(batch_id))
-
-    def advance(self, deltas: DataFrame, batch_id: int) -> DataFrame:
-        """Write version ``batch_id`` from the previous version and ``deltas``
-        (keys and a signed ``delta``) and return it."""
-        step = deltas.select(*self.keys, F.col("delta").alias("freq"))
-        prev = self._read(batch_id - 1) if batch_id > 0 else None
-        both = step if prev is None else prev.unionByName(step)
-        counts = both.groupBy(*self.keys).agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
-        counts.write.mode("overwrite").parquet(self._path(batch_id))
-        return self._read(batch_id)
-
-    def latest(self) -> DataFrame:
-        """The newest version, or an empty table before the first batch."""
-        fs, p = _fs(self.spark, self.root)
-        versions = []
-        if fs.exists(p):
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if name.startswith("version=") and fs.exists(
-                        self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    versions.append(int(name[len("version="):]))
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self._read(max(versions))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int):
+        self.spark, self.root, self.keys, self.buckets = spark, root, keys, buckets
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _read(self, table: str, columns: str) -> DataFrame:
+        path = os.path.join(self.root, table)
+        fs, folder = sinks.file_system(self.spark, path)
+        fs.mkdirs(folder)
+        return self.spark.read.schema(f"{columns}, batch_id long, bucket int").parquet(path)
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        sinks.write_table(rows, os.path.join(self.root, table, f"batch_id={batch_id}"), ["bucket"])
+
+    def _counts(self) -> DataFrame:
+        return self._read("counts", ", ".join(f"{k} string" for k in self.keys) + ", freq long")
+
+    @staticmethod
+    def _newest(counts: DataFrame) -> DataFrame:
+        """(bucket, batch_id) of the valid folder of each bucket."""
+        return F.broadcast(counts.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")))
+
+    def advance(self, changes: DataFrame, batch_id: int, lexicon: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a batch's changes to the counts, and make the lexicon of the changed buckets anew."""
+        summed = changes.groupBy(*self.keys).agg(F.sum("change").alias("freq")).where("freq != 0").select("*", self._bucket(self.keys[0]))
+        self._write(summed, "changes", batch_id)
+        step = self.spark.read.schema(summed.schema).parquet(os.path.join(self.root, "changes", f"batch_id={batch_id}"))
+        earlier = self._counts().where(F.col("batch_id") < batch_id)
+        changed = self._newest(earlier).join(F.broadcast(step.select("bucket").distinct()), "bucket")
+        before = earlier.join(F.broadcast(changed), ["bucket", "batch_id"], "left_semi").select(*step.columns)
+        self._write(before.unionByName(step).groupBy(*self.keys, "bucket").agg(F.sum("freq").alias("freq")), "counts", batch_id)
+        if lexicon is not None:
+            counts = self._counts().where((F.col("batch_id") == batch_id) & (F.col("freq") != 0)).select(*self.keys, "freq")
+            made = lexicon(counts)
+            self._write(made.select("*", self._bucket(made.columns[0])), "lexicon", batch_id)
+
+    def counts(self) -> DataFrame:
+        """The counts after the last batch."""
+        counts = self._counts()
+        return counts.join(self._newest(counts), ["bucket", "batch_id"], "left_semi").where("freq != 0").select(*self.keys, "freq")
+
+    def lexicon(self, columns: str) -> DataFrame:
+        """The lexicon after the last batch; ``columns`` is its schema."""
+        kept = self._read("lexicon", columns)
+        return kept.join(self._newest(self._counts()), ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
 
 
 def stream_anchor_counts(spark: SparkSession, landing_dir: str, work_dir: str, cfg: LexConfig,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, buckets: int = 16) -> DataFrame:
     """Process every text-link line file present in ``landing_dir`` (restarting
     from the checkpoint in ``work_dir``) and return the current anchor counts."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["anchor", "link"])
-    _run(anchor_count_deltas(lines, cfg), lambda b, i: counts.advance(b, i),
-         os.path.join(work_dir, "ckpt_pairs"))
-    return counts.latest()
+    kept = RunningCounts(spark, os.path.join(work_dir, "anchors"), ["anchor", "link"], buckets)
+    _run(anchor_count_changes(lines, cfg), kept.advance, os.path.join(work_dir, "ckpt_pairs"), "update")
+    return kept.counts()
 
 
 def stream_textlinks_syn(spark: SparkSession, landing_dir: str, work_dir: str, cfg: LexConfig,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, buckets: int = 16) -> DataFrame:
     """Counted anchor synonyms kept up to date from streaming text-link lines.
-    After each batch the running counts advance by the batch's deltas and the
-    synonym table is rewritten from them."""
+    A batch rewrites the synonym sets in the buckets of the link targets that it
+    changes.  ``buckets`` may grow with the lexicon, but not between restarts."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["link", "anchor"])
-    table = os.path.join(work_dir, "textlinks_syn")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = counts.advance(batch, batch_id)
-        syn = X.synonyms_from_counts(current, cfg.frequency_filter)
-        syn.write.mode("overwrite").parquet(table)
-
-    _run(target_use_deltas(lines, cfg), sink, os.path.join(work_dir, "ckpt_uses"))
-    return X.synonyms_from_counts(counts.latest(), cfg.frequency_filter)
+    kept = RunningCounts(spark, os.path.join(work_dir, "targets"), ["link", "anchor"], buckets)
+    _run(target_use_changes(lines, cfg), lambda b, i: kept.advance(b, i, lambda c: X.synonyms_from_counts(c, cfg.frequency_filter)),
+         os.path.join(work_dir, "ckpt_uses"), "update")
+    return kept.lexicon("target string, word string, freq long, synonyms array<string>")
 
 
 def stream_textlinks_polysem(spark: SparkSession, landing_dir: str, redirect_dump: DataFrame,
-                             work_dir: str, cfg: LexConfig, files_per_batch: int = 1) -> DataFrame:
+                             work_dir: str, cfg: LexConfig, files_per_batch: int = 1, buckets: int = 16) -> DataFrame:
     """Counted anchor polysemy kept up to date from streaming text-link lines;
-    the redirect dump is a static table.  After each batch the running counts
-    advance by the batch's deltas and the sense table is rewritten from them, so
-    late lines can renumber an anchor."""
+    the redirect dump is a static table.  A batch rewrites the senses in the
+    buckets of the anchors that it changes, so late lines can renumber an anchor.
+    ``buckets`` may grow with the lexicon, but not between restarts."""
     lines = S.dump_stream(spark, landing_dir, files_per_batch)
-    counts = RunningCounts(spark, os.path.join(work_dir, "counts"), ["anchor", "link"])
-    table = os.path.join(work_dir, "textlinks_polysem")
-    edges = R.redirects_of(redirect_dump)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = counts.advance(batch, batch_id)
-        X.polysemy_from_counts(current, edges, cfg.frequency_filter).write.mode("overwrite").parquet(table)
-
-    _run(anchor_count_deltas(lines, cfg), sink, os.path.join(work_dir, "ckpt_pairs"))
-    return X.polysemy_from_counts(counts.latest(), edges, cfg.frequency_filter)
+    kept = RunningCounts(spark, os.path.join(work_dir, "anchors"), ["anchor", "link"], buckets)
+    edges = sinks.materialize(R.redirects_of(redirect_dump), scratch_path(spark, "redirects"))
+    _run(anchor_count_changes(lines, cfg), lambda b, i: kept.advance(b, i, lambda c: X.polysemy_from_counts(c, edges, cfg.frequency_filter)),
+         os.path.join(work_dir, "ckpt_pairs"), "update")
+    return kept.lexicon("word string, sense_no long, raw_target string, target string, freq long")
 
 
 def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str, dump_name: str,
@@ -175,11 +172,9 @@ def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str, dump
 
     _run(lines, sink, os.path.join(work_dir, "ckpt"))
     schema = "dump string, line_id long, src_file string, line_no long, line string, reason string, batch_id long"
-    try:
-        q = spark.read.schema(schema).parquet(quarantine_root)
-    except Exception:
-        q = spark.createDataFrame([], schema)
-    return q.drop("batch_id")
+    fs, folder = sinks.file_system(spark, quarantine_root)
+    fs.mkdirs(folder)  # without any batch there is no table yet
+    return spark.read.schema(schema).parquet(quarantine_root).drop("batch_id")
 
 
 def stream_label_lexicon(spark: SparkSession, landing_dir: str, work_dir: str,
