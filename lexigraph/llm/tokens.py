@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from lexigraph.llm.words import Block, Words, blocks, find_words, hash_words
@@ -36,23 +38,31 @@ class WordTokenizer:
         self.hashes, self.starts, self.sizes, self.ids = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _find(self, block: Block, words: Words) -> np.ndarray:
-        """Places of a block's words among the known ones; new words are encoded first."""
-        hashes = hash_words(block, words, lower=False)
-        while True:
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            unknown = np.flatnonzero(self.hashes[at] != hashes)
-            if not len(unknown):
-                return at
-            new, first = np.unique(hashes[unknown], return_index=True)
-            if len(self.hashes) > 1 and len(self.hashes) + len(new) > MEMORY_WORDS:
+        """Places of a block's words among the known ones; new words are encoded first.
+
+        Only the different words of the block are looked up, in rising order, so a search stays close to the one before it.
+        """
+        word, different = pd.factorize(hash_words(block, words, lower=False))
+        order = np.argsort(different)
+        hashes = different[order]
+        known = self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+        if not known.all():
+            if len(self.hashes) > 1 and len(self.hashes) + np.count_nonzero(~known) > MEMORY_WORDS:
                 self._forget()
-                continue
-            texts = [block.data[words.start[i]:words.end[i]].tobytes().decode("utf-8", "replace") for i in unknown[first].tolist()]
+                known[:] = hashes == self.hashes[0]
+            sample = np.empty(len(different), np.int64)
+            sample[word] = np.arange(len(word))
+            new, sample = hashes[~known], sample[order[~known]]
+            data = block.data.tobytes()
+            texts = [data[i:j].decode("utf-8", "replace") for i, j in zip(words.start[sample].tolist(), words.end[sample].tolist())]
             found = [x.ids for x in self.tool.encode_batch_fast(texts, add_special_tokens=False)]
             place, sizes = np.searchsorted(self.hashes, new), np.array([len(x) for x in found])
             self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
             self.hashes, self.sizes = np.insert(self.hashes, place, new), np.insert(self.sizes, place, sizes)
-            self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.int32)))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
+        at = np.empty(len(different), np.int64)
+        at[order] = np.searchsorted(self.hashes, hashes)
+        return at[word]
 
     def encode(self, column: pa.Array, end: int | None = None) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end`` behind them on request; null counts as an empty text."""
