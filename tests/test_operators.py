@@ -19,6 +19,26 @@ def test_synonym_lists(spark):
     assert got == _brute(ROWS)
 
 
+def test_synonyms_of_a_large_group_are_made_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    m = spark.createDataFrame([("hot", f"w{i}") for i in range(3000)], "target string, word string")
+    lists = R.with_synonyms(m).select(F.size("synonyms").alias("n"), F.spark_partition_id().alias("task")).groupBy("task", "n").count().collect()
+    assert {r.n for r in lists} == {2999} and sum(r["count"] for r in lists) == 3000
+    assert len(lists) > 2 and max(r["count"] for r in lists) < 1500
+    links = R.linked_senses(m, F.col("word")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in links) == 3000 * 2999 and max(r["count"] for r in links) < 1500 * 2999
+
+
+def test_senses_that_words_share_are_linked_once(spark):
+    from pyspark.sql import functions as F
+
+    m = spark.createDataFrame([*ROWS, ("g3", None), (None, "a")], "target string, word string")
+    sense = F.replace("word", F.lit(" "), F.lit("_"))
+    got = sorted(tuple(r) for r in R.linked_senses(m, sense).where("group_key != 'hot'").collect())
+    assert got == [("g1", "a", "b"), ("g1", "b", "a"), ("g3", "A_b", "a_b"), ("g3", "a_b", "A_b"), ("g3", "a_b", "a_b")]
+
+
 def test_synonym_pairs(spark):
     m = spark.createDataFrame(ROWS + ROWS[:3], "target string, word string")
     got = sorted(tuple(r) for r in R.synonym_pairs(m).collect())
