@@ -82,6 +82,29 @@ def test_ranking_separates_held_out_texts(spark):
     assert all(score == pytest.approx(0.7) for score, in unfitted.values())
 
 
+def test_ranking_compares_all_good_texts_with_all_poor_ones(spark):
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choice(("abc", "ABC!", "12", "x")) for _ in range(draw.randint(3, 40))), int(draw.random() < 0.6)) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    model = ranking.fit(df, "good")
+    x = (np.array([r["features"] for r in ranking.describe(df).sort("doc_id").collect()]) - model.mean) / model.scale
+    good = np.array([r[2] for r in rows]) == 1
+    apart = x[good][:, None] - x[~good][None]
+    slope = (apart / (1 + np.exp(apart @ model.weights))[:, :, None]).mean((0, 1)) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert np.count_nonzero(x @ model.weights < model.cut) == np.count_nonzero(~good)
+
+
+def test_ranking_learns_from_all_labels(spark, tmp_path, monkeypatch):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a! "), (F.col("id") % 3).cast("int")).alias("text"))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    rows.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    learnt, fit = [], ranking.fit
+    monkeypatch.setattr(ranking, "fit", lambda labelled, *args: learnt.append(labelled.count()) or fit(labelled, *args))
+    got = queries.ranked_documents(spark, str(tmp_path))
+    assert learnt == [got.where("not held_out").count()]
+
+
 def test_similar_groups(docs):
     sets = {}
     for i, text in enumerate(made_up_texts()):
