@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from lexigraph.config import DEFAULT_CONFIG
 from lexigraph.operators import closure as C
+from lexigraph.operators import ontolex as O
 from lexigraph.operators import relations as R
 
 ROWS = [("hot", f"w{i:03d}") for i in range(50)] + [("g1", "a"), ("g1", "b"), ("g2", "solo"),
@@ -30,6 +32,15 @@ def test_synonyms_of_a_large_group_are_made_by_many_tasks(spark):
     assert sum(r["count"] for r in links) == 3000 * 2999 and max(r["count"] for r in links) < 1500 * 2999
 
 
+def test_no_task_gathers_more_triples_as_words_grow(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(R, "ROWS", 1000, raising=False)
+    m = spark.range(4000).select(F.concat(F.lit("t"), F.col("id") % 3999).alias("target"), F.concat(F.lit("w"), "id").alias("word"), F.lit(2).alias("freq"))
+    tasks = O.emit_synsets(m, DEFAULT_CONFIG).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 * 10 + 2 and max(r["count"] for r in tasks) < 2500
+
+
 def test_senses_that_words_share_are_linked_once(spark):
     from pyspark.sql import functions as F
 
