@@ -6,13 +6,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.llm import katz, mixing, passages, pieces, queries, ranking, repeats, rules, secrets, similar_texts
+from lexigraph.llm.words import pack
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, id long"
@@ -277,6 +280,23 @@ def test_katz_keeps_every_pair(spark, monkeypatch):
         assert got[i][5] == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(w, w[1:])))
 
 
+def test_matching_holds_little_more_than_the_hashes_of_seeds():
+    """Made-up seeds, few of which occur twice."""
+    n = 400_000
+    grams = np.sort(np.random.default_rng(3).integers(0, 2**62, n))
+    rows = [(pack(np.diff(grams, prepend=0)), pack(np.full(n, text)), pack(np.full(n, 64 * text + 5))) for text in (1, 2)]
+    rows.append((pack(np.diff(grams[::2] + 1, prepend=0)), pack(np.full(n // 2, 3)), pack(np.full(n // 2, 5))))
+    batch = pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*rows[1:], strict=True)], names=["gram", "owner", "at"])
+    tracemalloc.start()
+    assert sum(b.num_rows for b in passages._matches(iter([batch]))) == 0
+    assert tracemalloc.get_traced_memory()[1] < 40 * (n + n // 2)
+    tracemalloc.stop()
+    batch = pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*rows[:2], strict=True)], names=["gram", "owner", "at"])
+    found = [b.to_pylist() for b in passages._matches(iter([batch]))]
+    assert sum(map(len, found)) == n and max(map(len, found)) <= 100_000
+    assert found[0][0] == {"a": 1, "b": 2, "at_a": 1, "at_b": 2, "words": 5}
+
+
 def test_passages_with_edits(spark):
     draw = random.Random(1)
 
