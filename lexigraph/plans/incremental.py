@@ -31,7 +31,7 @@ def _senses(counts: DataFrame, edges: DataFrame, cfg: LexConfig) -> DataFrame:
 def build_sense_store(textlink_lines: DataFrame, redirect_dump: DataFrame, path: str,
                       cfg: LexConfig) -> DataFrame:
     """Build and store the sense table of a set of lines; returns the stored senses."""
-    pairs = A.pair_mentions(A.mention_rows(textlink_lines, cfg))
+    pairs = A.pair_mentions(A.dealt_mention_rows(textlink_lines, cfg))
     pairs = sinks.materialize(pairs, os.path.join(path, "pairs"))
     counts = sinks.materialize(A.count_anchor_targets(pairs), os.path.join(path, "counts"))
     senses = _senses(counts, R.redirects_of(redirect_dump), cfg)
@@ -47,7 +47,7 @@ def merge_sense_batch(spark: SparkSession, store: str, new_store: str, batch_lin
     old_pairs = spark.read.parquet(os.path.join(store, "pairs"))
     old_counts = spark.read.parquet(os.path.join(store, "counts"))
     old_senses = spark.read.parquet(os.path.join(store, "senses"))
-    batch = A.pair_mentions(A.mention_rows(batch_lines, cfg))
+    batch = A.pair_mentions(A.dealt_mention_rows(batch_lines, cfg))
     touched_old = old_pairs.join(batch.select("mention"), "mention", "left_semi")
     o = touched_old.select("mention", F.col("anchor").alias("oa"), F.col("link").alias("ol"))
     b = batch.select("mention", F.col("anchor").alias("ba"), F.col("link").alias("bl"))
@@ -89,5 +89,5 @@ def count_diff(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
 def release_diff(old_lines: DataFrame, new_lines: DataFrame, cfg: LexConfig) -> DataFrame:
     """Compare the anchor counts of two releases of a text-link dump."""
     def counts(lines):
-        return A.count_anchor_targets(A.pair_mentions(A.mention_rows(lines, cfg)))
+        return A.count_anchor_targets(A.pair_mentions(A.dealt_mention_rows(lines, cfg)))
     return count_diff(counts(old_lines), counts(new_lines))
