@@ -41,3 +41,9 @@ def test_all_rows_as_one_group_and_none(spark):
     assert [r.place for r in number_rows(df, [], ["id"]).orderBy("id").collect()] == list(range(100))
     assert number_rows(df.limit(0), [], ["id"]).count() == 0
     assert number_rows(df.limit(0).selectExpr("id", "id g"), ["g"], ["id"]).count() == 0
+
+
+def test_many_small_rows_are_sorted_by_several_tasks(spark):
+    numbered = number_rows(spark.range(450_000).selectExpr("'one' g", "id v"), ["g"], ["v"])
+    assert numbered.where("place != v").count() == 0
+    assert len(numbered.inputFiles()) >= 6
