@@ -382,3 +382,19 @@ def test_empty_tables(spark):
     results = [rules.judge(none, rules.fit_ratio(none, none)), similar_texts.similar_groups(none), repeats.remove_repeats(none),
                secrets.find_secrets(none, secrets.fit(none)), mixing.mix(none), katz.score_documents(none, F.lit(True)), passages.shared_passages(none)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_frequent_shingles_equal_plain_counts():
+    draw = np.random.default_rng(3)
+    for n, least in ((0, 5), (3, 5), (5, 5), (4000, 5), (4000, 9), (4000, 1)):
+        grams = draw.integers(0, 700, n).astype(np.uint64)
+        value, count = np.unique(grams, return_counts=True)
+        got = similar_texts.frequent(grams, least)
+        assert [x.tolist() for x in got] == [value[count >= least].tolist(), count[count >= least].tolist()]
+
+
+def test_parts_of_one_task_are_unpacked_one_at_a_time():
+    texts = pa.array([f"made up words that many texts share {i} {i}" for i in range(40)])
+    batches = list(similar_texts._postings(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), np.zeros(0, np.uint64), 3))
+    whole = [b.num_rows for b in similar_texts._hubs(iter(batches))]
+    assert len(whole) == 3 and sum(whole) > 0
